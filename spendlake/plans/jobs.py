@@ -213,3 +213,21 @@ def parse_counts(spark: SparkSession, folder: str) -> DataFrame:
 def trim_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     rows = landing_rows_table(spark, folder)
     return rows.select("path", "line_no", *[C.trim_dimension(C.null_if_token(c)).alias(c) for c in DIMENSIONS])
+
+
+def export_kpi_compare_json(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Write the comparison as JSON lines to ``output`` and read the records back."""
+    from spendlake.schema import COMPARE_SCHEMA
+    from spendlake.sources.export import export_json, read_json
+    export_json(kpi_compare(spark, folder), output)
+    return read_json(spark, output, COMPARE_SCHEMA)
+
+
+def export_kpi_single_csv(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Write the by-platform range report as CSV to ``output`` and read it back."""
+    from pyspark.sql import types as T
+    from spendlake.sources.export import export_csv, read_csv
+    export_csv(kpi_by_platform(spark, folder), output)
+    schema = T.StructType([T.StructField("platform", T.StringType()), T.StructField("metric", T.StringType()),
+                           T.StructField("value", T.DoubleType())])
+    return read_csv(spark, output, schema)
