@@ -15,7 +15,10 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None) -> SparkSes
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # One machine lists a date-partitioned table faster by itself
+               # than through a listing job with one task per partition.
+               .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
