@@ -231,3 +231,8 @@ def export_kpi_single_csv(spark: SparkSession, folder: str, output: str) -> Data
     schema = T.StructType([T.StructField("platform", T.StringType()), T.StructField("metric", T.StringType()),
                            T.StructField("value", T.DoubleType())])
     return read_csv(spark, output, schema)
+
+
+def semantic_question_match(spark: SparkSession, folder: str) -> DataFrame:
+    from spendlake.plans.semantic import semantic_question_match as match
+    return match(questions_table(spark, folder))
