@@ -12,6 +12,7 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None) -> SparkSes
     builder = (SparkSession.builder.master(f"local[{cores}]")
                .appName("spendlake")
                .config("spark.sql.shuffle.partitions", str(cores))
+               .config("spark.driver.memory", "8g")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
