@@ -16,11 +16,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlake.llm.common import checkpointed
+from spendlake.llm.common import checkpointed, version
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 
@@ -113,11 +113,6 @@ def _kept_lines(texts: pd.Series, bitmaps: pd.Series) -> pd.Series:
     return pd.Series([cut(t, b) for t, b in zip(texts, bitmaps)], dtype=object)
 
 
-def version(text: Column) -> Column:
-    """Tells apart rows that share an id but not the text."""
-    return F.xxhash64(F.coalesce(text, F.lit("")))
-
-
 def repeated_line_bitmaps(documents: DataFrame, least_documents: int = 2, least_chars: int = 1, keep_first: bool = True,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Which lines to keep, for each document that loses any: ``id``, ``version``, ``keep`` and ``n_dropped``.
