@@ -5,23 +5,29 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows up to which a table of short rows is small enough to send to every executor.
 BROADCAST_ROWS = 200_000
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the session's shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors share.
 
     A local session without that setting gets a temporary folder; a cluster must name a shared one.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
@@ -33,24 +39,32 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int,
-                    id_col: str = "doc_id", text_col: str = "text") -> list[tuple[str, object]]:
-    """About ``per_label`` texts of each label, for fitting a model on the Spark driver.
+def sampled_ids(labels: DataFrame, per_label: int) -> DataFrame | None:
+    """About ``per_label`` rows of each label in ``labels`` (``id``, ``label``), marked for broadcast; None without labels.
 
-    ``labels`` has the columns ``id`` and ``label``.  Ids are picked by their hash, at a rate set by each
-    label's count, so the sample is bounded whatever the size of the tables and the same on every run.
+    Ids are picked by their hash, at a rate set by each label's count, so the sample is bounded whatever the size of
+    the table and the same on every run.
     """
     labels = labels.where(F.col("id").isNotNull() & F.col("label").isNotNull())
     counts = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     if not counts:
-        return []
+        return None
     steps = 1 << 30
     rate = F.lit(0)
     for label, count in counts.items():
         rate = F.when(F.col("label") == F.lit(label), F.lit(int(min(1.0, per_label / count) * steps))).otherwise(rate)
-    picked = labels.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(steps)) < rate).limit(2 * per_label * len(counts))
+    picked = labels.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(steps)) < rate)
+    return F.broadcast(picked.limit(2 * per_label * len(counts)))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int,
+                    id_col: str = "doc_id", text_col: str = "text") -> list[tuple[str, object]]:
+    """The texts of :func:`sampled_ids` with their labels, for fitting a model on the Spark driver."""
+    picked = sampled_ids(labels, per_label)
+    if picked is None:
+        return []
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-    rows = texts.join(F.broadcast(picked), "id").select("text", "label").collect()
+    rows = texts.join(picked, "id").select("text", "label").collect()
     return sorted(((r["text"], r["label"]) for r in rows), key=lambda r: (str(r[1]), r[0]))
 
 
