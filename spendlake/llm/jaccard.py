@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spendlake.llm.common import broadcast_if_small, checkpointed, in_blocks
 from spendlake.llm.components import connected_components
-from spendlake.llm.shingles import shingle_sets
+from spendlake.llm.shingles import rows_with_shared_key, shingle_sets
 
 #: Documents of a neighbourhood that one task holds at a time, twice; a larger one is searched block against block.
 BLOCK_DOCUMENTS = 4000
@@ -60,14 +60,6 @@ def _sets(width: int):
     return full
 
 
-def _shared(batches):
-    """Ids in sorted (shingle, id) rows whose shingle another row has too; rows at a batch's edges pass unseen."""
-    for batch in batches:
-        shingle = batch.column(0).to_numpy()
-        same = np.concatenate(([True], shingle[1:] == shingle[:-1], [True]))
-        yield batch.filter(pa.array(same[1:] | same[:-1])).select([1, 2])
-
-
 def similar_sets(sets: list[np.ndarray], own_block: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between sorted sets that reach ``percent`` Jaccard similarity, as many as connect what is connected.
 
@@ -167,7 +159,7 @@ def similar_document_groups(documents: DataFrame, width: int = 5, percent: int =
     # A partner shares most of the smallest hashes too; documents that share few with anyone are done.
     postings = sketches.where(F.col("id").isNotNull()).select(F.explode("firsts").alias("shingle"), "id", "n_shingles")
     in_order = postings.repartitionByRange("shingle", "id").sortWithinPartitions("shingle", "id")
-    shared = in_order.mapInArrow(_shared, f"id {kind}, n_shingles bigint").groupBy("id", "n_shingles").count()
+    shared = in_order.mapInArrow(rows_with_shared_key, f"id {kind}, n_shingles bigint").groupBy("id", "n_shingles").count()
     least = F.greatest(F.lit(1), F.floor(F.floor(F.col("n_shingles") * percent / 100) / 10))
     possible = shared.where(F.col("count") >= least).select("id")
 

@@ -59,8 +59,15 @@ def domain_evidence(documents: DataFrame, labels: DataFrame, domains: list[str],
 
     counts = counts.select("feature", seen.alias("seen"), F.array(*map(told, domains)).alias("evidence"))
     most = F.array_max(F.transform("evidence", F.abs))
-    return F.broadcast(counts.where((F.col("seen") >= 3) & (most >= TELLING_LOG)).orderBy(F.desc(most * F.sqrt("seen")), "feature")
-                       .limit(FEATURES).select("feature", "evidence"))
+    telling = (counts.where((F.col("seen") >= 3) & (most >= TELLING_LOG)).orderBy(F.desc(most * F.sqrt("seen")), "feature")
+               .limit(FEATURES).select("feature", "evidence"))
+    # What it tells that a text has none of these features goes to every text, as the evidence of a feature called null.
+    marked = {r["label"]: r["n"] for r in texts.select("id", "label", F.explode(features(F.col("text"))).alias("feature"))
+              .join(F.broadcast(telling), "feature").groupBy("label").agg(F.count_distinct("id").alias("n")).collect()}
+    size = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
+    plain = [F.log(F.lit((size.get(d, 0) - marked.get(d, 0) + 0.5) / (size.get(d, 0) + 1.0))) for d in domains]
+    none = counts.sparkSession.range(1).select(F.lit(None).cast("string").alias("feature"), F.array(*plain).alias("evidence"))
+    return F.broadcast(telling.unionByName(none))
 
 
 def domain_shares(documents: DataFrame, labels: DataFrame, domains: list[str], per_domain: int = TRAINING_DOCUMENTS,
@@ -80,9 +87,10 @@ def domain_shares(documents: DataFrame, labels: DataFrame, domains: list[str], p
         scored = rows.select("id", tokens.alias("tokens"), zeros.alias("total"))
     else:
         sums = [F.coalesce(F.sum(F.col("evidence")[k]), F.lit(0.0)) for k in range(len(domains))]
-        listed = rows.select("id", tokens.alias("tokens"), F.xxhash64("text").alias("version"), features(F.col("text")).alias("features"))
+        listed = rows.select("id", tokens.alias("tokens"), F.xxhash64("text").alias("version"), 
+                             F.concat(features(F.col("text")), F.array(F.lit(None).cast("string"))).alias("features"))
         scored = (listed.select("id", "tokens", "version", F.explode("features").alias("feature"))
-                  .join(evidence, "feature", "left").groupBy("id", "tokens", "version").agg(F.array(*sums).alias("total")))
+                  .join(evidence.withColumnRenamed("feature", "known"), F.col("feature").eqNullSafe(F.col("known"))).groupBy("id", "tokens", "version").agg(F.array(*sums).alias("total")))
     logs = F.zip_with("total", prior, lambda a, b: a + b)
     powers = scored.select("id", "tokens", logs.alias("logs")).select(
         "id", "tokens", F.transform("logs", lambda x: F.exp(x - F.array_max("logs"))).alias("powers"))

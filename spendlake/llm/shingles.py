@@ -7,6 +7,7 @@ sums, so that a block of texts is hashed by a few passes over its bytes.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 _white = np.zeros(256, dtype=bool)
@@ -73,3 +74,14 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
         else:
             out.append(np.zeros(0, dtype=np.int64))
     return out
+
+
+def rows_with_shared_key(batches):
+    """Of sorted rows (key and two more columns), those whose key another row has too, without the key.
+
+    Rows at a batch's edges pass unseen, so a few too many are given, never too few.
+    """
+    for batch in batches:
+        key = batch.column(0).to_numpy()
+        same = np.concatenate(([True], key[1:] == key[:-1], [True]))
+        yield batch.filter(pa.array(same[1:] | same[:-1])).select([1, 2])
