@@ -73,7 +73,9 @@ def parse_count(c: Column | str) -> Column:
     lone sign give NULL, as does a value outside the 64-bit range.
     """
     s = strip_ws(c)
-    exact = F.when(s.rlike(_COUNT_SHAPE), s.try_cast("decimal(38,18)"))
+    # Past 17 decimals it only matters whether anything is left; one digit says so.
+    short = F.regexp_replace(s, r"(\.[0-9]{17})[0-9]*[1-9][0-9]*", "$11")
+    exact = F.when(s.rlike(_COUNT_SHAPE), short.try_cast("decimal(38,18)"))
     return F.bround(exact, 0).try_cast("bigint")
 
 

@@ -17,15 +17,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.schema import METRICS, REVENUE_PER_CONVERSION, SPEND_SUM_TYPE
+from spendlake.schema import METRICS, REVENUE_PER_CONVERSION
 
 
 def spend_sum(condition: Column | None = None) -> Column:
-    """Exact sum of non-NULL spend (NULL when there is none), as a double."""
-    spend = F.col("spend").cast(SPEND_SUM_TYPE)
+    """Sum of non-NULL spend; NULL when there is none."""
+    spend = F.col("spend")
     if condition is not None:
         spend = F.when(condition, spend)
-    return F.sum(spend).cast("double")
+    return F.sum(spend)
 
 
 def conversions_sum(condition: Column | None = None) -> Column:

@@ -9,6 +9,7 @@ skipping) and prune date partitions of a partitioned fact table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -116,7 +117,7 @@ def resolve_range(facts: DataFrame, start: DateLike = None, end: DateLike = None
     e = as_date(end) if end not in (None, "") else resolve_anchor(facts, today)
     s = as_date(start) if start not in (None, "") else e - dt.timedelta(days=days - 1)
     if s > e:
-        raise ValueError("start must be <= end")
+        raise ValueError(f"the range begins on {s}, after its end on {e}")
     return s, e
 
 
@@ -125,19 +126,14 @@ def filter_range(facts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return facts.where(F.col("date").between(F.lit(start), F.lit(end)))
 
 
-def parse_group_by(group_by: str | list[str] | tuple[str, ...] | None) -> list[str]:
-    """Clean a comma list of dimensions.
+def parse_group_by(group_by: str | Sequence[str] | None) -> list[str]:
+    """Dimensions to group by, from a comma list or a sequence, in order of first mention.
 
-    Items are trimmed, empty ones ignored and repeats dropped keeping the first
-    position.  Names are case-sensitive; unknown ones raise ValueError listing
-    them and the allowed set.
+    Spaces around a name and empty names do not count.  A name must match a dimension exactly.
     """
-    if not group_by:
-        return []
-    items = group_by.split(",") if isinstance(group_by, str) else list(group_by)
-    requested = [i.strip() for i in items if i and i.strip()]
-    bad = [i for i in requested if i not in DIMENSIONS]
-    if bad:
-        raise ValueError(f"Unknown group_by columns: {', '.join(bad)}. "
-                         f"Allowed: {', '.join(sorted(DIMENSIONS))}")
-    return list(dict.fromkeys(requested))
+    names = group_by.split(",") if isinstance(group_by, str) else group_by or ()
+    wanted = dict.fromkeys(name.strip() for name in names)
+    wanted.pop("", None)
+    if strangers := [name for name in wanted if name not in DIMENSIONS]:
+        raise ValueError(f"cannot group by {strangers}; the dimensions are {list(DIMENSIONS)}")
+    return list(wanted)

@@ -126,7 +126,7 @@ def kpi_compare_history(facts: DataFrame, today: DateLike = None, days: int = DE
     anchor = resolve_anchor(facts, today)
     dated = facts.where(F.col("date") <= F.lit(anchor))
     daily = dated.groupBy("date").agg(
-        F.sum(F.col("spend").cast("decimal(18,6)")).alias("spend"),
+        F.sum("spend").alias("spend"),
         F.sum("conversions").alias("conversions"))
     fan = (daily
            .select("*", F.explode(F.sequence(F.lit(0), F.lit(2 * days - 1))).alias("lag"))

@@ -2,8 +2,7 @@
 
 Each file computes one report over views named after the stored tables, as
 of the fact table's last load, and serves as an independent check of the
-DataFrame implementation.  Spend is summed as DECIMAL(18,6), as the library
-does, so totals compare exactly.
+DataFrame implementation.  Sums of doubles may differ in the last digits.
 """
 
 from __future__ import annotations

@@ -1,3 +1,3 @@
-SELECT country, platform, CAST(SUM(CAST(spend AS DECIMAL(18,6))) AS DOUBLE) AS spend,
+SELECT country, platform, CAST(SUM(spend) AS DOUBLE) AS spend,
        CAST(SUM(conversions) AS BIGINT) AS conversions
 FROM ad_facts GROUP BY country, platform

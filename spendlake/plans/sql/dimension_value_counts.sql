@@ -1,4 +1,4 @@
-SELECT dimension, value, COUNT(*) AS rows, CAST(SUM(CAST(spend AS DECIMAL(18,6))) AS DOUBLE) AS spend FROM (
+SELECT dimension, value, COUNT(*) AS rows, CAST(SUM(spend) AS DOUBLE) AS spend FROM (
   SELECT 'platform' AS dimension, platform AS value, spend FROM ad_facts
   UNION ALL SELECT 'account', account, spend FROM ad_facts
   UNION ALL SELECT 'campaign', campaign, spend FROM ad_facts

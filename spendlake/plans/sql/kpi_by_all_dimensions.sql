@@ -2,7 +2,7 @@ WITH snap AS (SELECT CAST(timezone('UTC', MAX(load_date)) AS DATE) AS today FROM
 anchor AS (SELECT COALESCE(LEAST(MAX(f.date), (SELECT today FROM snap)), (SELECT today FROM snap)) AS a FROM ad_facts f),
 g AS (
   SELECT platform, account, campaign, country, device,
-         CAST(SUM(CAST(f.spend AS DECIMAL(18,6))) AS DOUBLE) AS spend,
+         CAST(SUM(f.spend) AS DOUBLE) AS spend,
          CAST(SUM(f.conversions) AS DOUBLE) AS conv
   FROM ad_facts f, anchor
   WHERE f.date BETWEEN anchor.a - 29 AND anchor.a

@@ -3,9 +3,9 @@ anchor AS (SELECT COALESCE(LEAST(MAX(f.date), (SELECT today FROM snap)), (SELECT
 b AS (SELECT a AS anchor, a - (30 - 1) AS cur_start, a - (2 * 30 - 1) AS prev_start, a - 30 AS prev_end FROM anchor),
 s AS (
   SELECT
-    CAST(SUM(CASE WHEN f.date >= b.cur_start THEN CAST(f.spend AS DECIMAL(18,6)) END) AS DOUBLE) AS spend_cur,
+    CAST(SUM(CASE WHEN f.date >= b.cur_start THEN f.spend END) AS DOUBLE) AS spend_cur,
     CAST(SUM(CASE WHEN f.date >= b.cur_start THEN f.conversions END) AS DOUBLE) AS conv_cur,
-    CAST(SUM(CASE WHEN f.date <= b.prev_end THEN CAST(f.spend AS DECIMAL(18,6)) END) AS DOUBLE) AS spend_prev,
+    CAST(SUM(CASE WHEN f.date <= b.prev_end THEN f.spend END) AS DOUBLE) AS spend_prev,
     CAST(SUM(CASE WHEN f.date <= b.prev_end THEN f.conversions END) AS DOUBLE) AS conv_prev
   FROM ad_facts f, b
   WHERE f.date BETWEEN b.prev_start AND b.anchor

@@ -2,9 +2,9 @@ WITH snap AS (SELECT CAST(timezone('UTC', MAX(load_date)) AS DATE) AS today FROM
 anchor AS (SELECT COALESCE(LEAST(MAX(f.date), (SELECT today FROM snap)), (SELECT today FROM snap)) AS a FROM ad_facts f),
 s AS (
   SELECT f.platform,
-    CAST(SUM(CASE WHEN f.date >= anchor.a - 29 THEN CAST(f.spend AS DECIMAL(18,6)) END) AS DOUBLE) AS spend_cur,
+    CAST(SUM(CASE WHEN f.date >= anchor.a - 29 THEN f.spend END) AS DOUBLE) AS spend_cur,
     CAST(SUM(CASE WHEN f.date >= anchor.a - 29 THEN f.conversions END) AS DOUBLE) AS conv_cur,
-    CAST(SUM(CASE WHEN f.date <= anchor.a - 30 THEN CAST(f.spend AS DECIMAL(18,6)) END) AS DOUBLE) AS spend_prev,
+    CAST(SUM(CASE WHEN f.date <= anchor.a - 30 THEN f.spend END) AS DOUBLE) AS spend_prev,
     CAST(SUM(CASE WHEN f.date <= anchor.a - 30 THEN f.conversions END) AS DOUBLE) AS conv_prev
   FROM ad_facts f, anchor
   WHERE f.date BETWEEN anchor.a - 59 AND anchor.a

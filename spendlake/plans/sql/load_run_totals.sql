@@ -1,3 +1,3 @@
 SELECT load_date, COUNT(DISTINCT source_file_name) AS files, COUNT(*) AS rows,
-       CAST(SUM(CAST(spend AS DECIMAL(18,6))) AS DOUBLE) AS spend
+       CAST(SUM(spend) AS DOUBLE) AS spend
 FROM ad_facts GROUP BY load_date

@@ -49,12 +49,6 @@ NULL_TOKENS = (
 REVENUE_PER_CONVERSION = 100.0
 DEFAULT_DAYS = 30
 
-# Spend is summed as a fixed-point decimal so totals are exact and do not
-# depend on partitioning or the order of addition; it is widened back to
-# double afterwards.  Six decimals cover every value the money parser yields
-# from ordinary exports.
-SPEND_SUM_TYPE = T.DecimalType(18, 6)
-
 COMPARE_SCHEMA = T.StructType([
     T.StructField("metric", T.StringType()),
     T.StructField("current_value", T.DoubleType()),

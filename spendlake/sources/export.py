@@ -35,7 +35,8 @@ def export_csv(df: DataFrame, path: str) -> None:
     Fields holding a comma, quote or line break are quoted, quotes doubled.
     """
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("nullValue", "").option("emptyValue", "").csv(path))
+     .option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlake.operators.periods import DateLike
 from spendlake.plans.reports import kpi_compare
-from spendlake.schema import FACT_SCHEMA, SPEND_SUM_TYPE
+from spendlake.schema import FACT_SCHEMA
 from spendlake.sources.facts import table_exists
 
 
@@ -29,7 +29,7 @@ def fact_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 def _daily_sums(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return (rows.where(F.col("date").isNotNull())
             .groupBy("date", *keys)
-            .agg(F.sum(F.col("spend").cast(SPEND_SUM_TYPE)).alias("spend"),
+            .agg(F.sum("spend").alias("spend"),
                  F.sum("conversions").alias("conversions"),
                  F.count(F.lit(1)).alias("rows")))
 

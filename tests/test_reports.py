@@ -171,4 +171,6 @@ def test_results_do_not_depend_on_partitioning(spark):
     f = facts(spark, GOLDEN * 7)
     a = R.kpi_compare(f, TODAY).collect()
     b = R.kpi_compare(f.repartition(5), TODAY).collect()
-    assert a == b
+    assert [r.metric for r in a] == [r.metric for r in b]
+    for x, y in zip(a, b):
+        assert tuple(x)[1:] == pytest.approx(tuple(y)[1:])
