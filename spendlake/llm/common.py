@@ -81,6 +81,13 @@ def in_blocks(texts: Iterable[bytes], limit: int = 1_000_000) -> Iterator[tuple[
         yield first, block
 
 
+def slices(batches: Iterable, rows: int = 1000) -> Iterator:
+    """Arrow batches in pieces of at most ``rows`` rows, so that a task holds few texts twice."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def id_bucket(id_col: str, buckets: int) -> Column:
     """The id's bucket by the CRC-32 of its decimal text: a stable split into folds."""
     return F.crc32(F.col(id_col).cast("string")) % buckets

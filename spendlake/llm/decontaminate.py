@@ -82,7 +82,7 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: f
     spots = (texts.select("id", F.posexplode(words(F.col("text"))).alias("place", "word"))
              .join(broadcast_if_small(guards), "word")
              .groupBy("id").agg(F.collect_set(F.struct("place", "at", "n_words", "run")).alias("spots")))
-    own = texts.join(broadcast_if_small(checkpointed(spots)), "id").select("id", "spots", words(F.col("text")).alias("words"))
+    own = texts.join(spots, "id").select("id", "spots", words(F.col("text")).alias("words"))
     standing = F.filter("spots", lambda s: F.array_join(F.slice("words", s["place"] + 1, F.least(F.lit(WIDTH), s["n_words"])), " ") == s["run"])
     laid = F.array_distinct(F.transform(standing, lambda s: F.struct((s["place"] - s["at"]).alias("start"), s["n_words"].alias("n_words"))))
     windows = (own.select("id", F.explode(F.transform(laid, lambda w: F.struct(

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.llm.common import broadcast_if_small, checkpointed, in_blocks
+from spendlake.llm.common import broadcast_if_small, checkpointed, in_blocks, slices
 from spendlake.llm.components import connected_components
 from spendlake.llm.shingles import rows_with_shared_key, shingle_sets
 
@@ -33,7 +33,7 @@ def _spare(n, percent: int):
 def _sketch(width: int, percent: int):
     """Set size, digest and smallest hashes of each text: enough to see whether it can have a partner at all."""
     def sketch(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sizes, digests, firsts = [], [], []
             for _, block in in_blocks(t or b"" for t in batch.column(1).to_pylist()):
                 for own in shingle_sets(block, width):
@@ -51,7 +51,7 @@ def _sketch(width: int, percent: int):
 
 def _sets(width: int):
     def full(batches):
-        for batch in batches:
+        for batch in slices(batches):
             sets = [s for _, block in in_blocks(batch.column(1).to_pylist()) for s in shingle_sets(block, width)]
             offsets = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm import gru
-from spendlake.llm.common import id_bucket, in_blocks, labelled_sample
+from spendlake.llm.common import id_bucket, in_blocks, labelled_sample, slices
 
 #: Documents per language that the network is fitted to, and the bytes read of each.  Prediction reads whole texts.
 TRAINING_DOCUMENTS = 150
@@ -48,7 +48,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, id_col: str =
     rows = documents.select(id_col, F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).cast("binary").alias("text"))
 
     def predict(batches):
-        for batch in batches:
+        for batch in slices(batches):
             texts = [t or b"" for t in batch.column(1).to_pylist()]
             names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
             if len(model.languages) == 1:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlake.llm.common import checkpointed, version
+from spendlake.llm.common import checkpointed, slices, version
 
 WHITE_SPACE = b" \t\n\r\x0b\x0c"
 
@@ -29,7 +29,7 @@ DROPPED, OPEN, FIRST, EDGE = range(4)
 
 def _line_keys(least_chars: int):
     def keys(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows, places, hashes = [], [], []
             for at, text in enumerate(batch.column(2).to_pylist()):
                 for place, line in enumerate((text or b"").lower().split(b"\n")):

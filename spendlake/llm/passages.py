@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlake.llm.common import broadcast_if_small, checkpointed, in_blocks
+from spendlake.llm.common import broadcast_if_small, checkpointed, in_blocks, slices
 from spendlake.llm.shingles import mix, rows_with_shared_key, word_hashes
 
 #: Words whose joint hash selects a position.
@@ -49,7 +49,7 @@ def minimisers(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _anchors(least_words: int):
     def anchors(batches):
-        for batch in batches:
+        for batch in slices(batches):
             keys, owners, places = [], [], []
             for offset, block in in_blocks(t or b"" for t in batch.column(1).to_pylist()):
                 hashes, first = word_hashes(block)
@@ -70,7 +70,7 @@ def _suffixes(least_words: int):
     left = least_words - RUN
 
     def suffixes(batches):
-        for batch in batches:
+        for batch in slices(batches):
             owners, places, after, before = [], [], [], []
             wanted = batch.column(2).to_pylist()
             for offset, block in in_blocks(t or b"" for t in batch.column(1).to_pylist()):

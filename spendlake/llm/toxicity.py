@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm import crf
-from spendlake.llm.common import id_bucket, in_blocks, labelled_sample
+from spendlake.llm.common import id_bucket, in_blocks, labelled_sample, slices
 
 #: Documents per label that the model is fitted to.  Scoring reads every text whole.
 TRAINING_DOCUMENTS = 2500
@@ -128,7 +128,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "do
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())])
 
     def score(batches):
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(1).to_pylist()
             scores, spans = np.zeros(len(texts)), [[] for _ in texts]
             for first, block in in_blocks(texts):
