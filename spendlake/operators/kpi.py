@@ -35,10 +35,6 @@ def conversions_sum(condition: Column | None = None) -> Column:
     return F.sum(conv)
 
 
-def row_count(condition: Column | None = None) -> Column:
-    return F.count(F.lit(1)) if condition is None else F.count(F.when(condition, F.lit(1)))
-
-
 def totals(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Spend and conversions summed per key combination (or overall).
 

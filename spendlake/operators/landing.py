@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlake.functions.cleaning import (
-    null_if_token, parse_count, parse_date, parse_money, trim_dimension,
+    null_if_token, parse_count, parse_date, parse_money, strip_ws, trim_dimension,
 )
 from spendlake.schema import COUNT_COLUMNS, DIMENSIONS, NULL_TOKENS, REQUIRED_COLUMNS, TYPED_COLUMNS
 
@@ -85,6 +85,34 @@ def check_files(records: DataFrame) -> DataFrame:
         detail.alias("detail"))
 
 
+def header_fields(line: Column) -> Column:
+    """Names in a CSV header line: quotes and a leading byte-order mark removed, white space at the ends stripped."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.regexp_replace(line, "^\ufeff", "")), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), 1)
+    return F.transform(fields, lambda f: strip_ws(F.when(
+        f.startswith('"'), F.replace(F.regexp_replace(f, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(f)))
+
+
+def check_stored_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """:func:`check_files` for files kept as tables: ``path``, ``file_name``, ``status``, ``missing``, ``data_lines``.
+
+    ``files`` has each file's ``header_line``; ``lines`` has the number of fields of every data line, ``n_fields``.
+    """
+    per_file = lines.groupBy("path").agg(F.count("*").alias("lines"), F.max("n_fields").alias("widest"))
+    header = F.col("header")
+    missing = _missing(header)
+    accepted = header.isNotNull() & (F.size(missing) == 0) & (F.coalesce("widest", F.lit(0)) <= F.size(header))
+    return (files.select("path", "file_name", header_fields(F.col("header_line")).alias("header")).distinct().join(per_file, "path", "left")
+            .select("path", "file_name", F.when(accepted, "accepted").otherwise("rejected").alias("status"), missing.alias("missing"),
+                    F.when(header.isNotNull(), F.coalesce("lines", F.lit(0))).cast("bigint").alias("data_lines")))
+
+
+def stored_text_rows(lines: DataFrame, checks: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """:func:`bind_fields` for accepted files kept as tables, whose lines are stored under their columns' names."""
+    accepted = checks.where(F.col("status") == "accepted").select("path", "file_name")
+    return lines.drop("file_name").join(accepted, "path").select(
+        "file_name", "line_no", *[null_if_token(F.col(c), tokens).alias(c) for c in REQUIRED_COLUMNS])
+
+
 def bind_fields(records: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Data records as the ten required text columns, bound by header name.
 

@@ -61,7 +61,7 @@ def snapshot_date(facts: DataFrame) -> dt.date | None:
     Reports over a stored snapshot use it as their "today", so that they
     read the table as of its last load and give the same answer every day.
     """
-    return facts.agg(F.max(utc_date(F.col("load_date")))).head()[0]
+    return facts.agg(utc_date(F.max("load_date"))).head()[0]
 
 
 @dataclass(frozen=True)

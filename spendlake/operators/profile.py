@@ -7,7 +7,7 @@ aggregate, so only distinct keys cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.operators.kpi import spend_sum
@@ -86,11 +86,9 @@ def duplicate_loaded_files(facts: DataFrame) -> DataFrame:
     first (ties to the smaller name).  One row per other member, with the
     member's row count.
     """
-    fp = content_fingerprints(facts)
-    originals = fp.groupBy("fingerprint").agg(
-        F.min_by("source_file_name", F.struct("first_load", "source_file_name")).alias("original_file_name"),
-        F.count(F.lit(1)).alias("members"))
-    return (fp.join(originals.where(F.col("members") > 1), "fingerprint")
+    same_content = Window.partitionBy("fingerprint")
+    original = F.min_by("source_file_name", F.struct("first_load", "source_file_name")).over(same_content)
+    return (content_fingerprints(facts).withColumn("original_file_name", original)
             .where(F.col("source_file_name") != F.col("original_file_name"))
             .select(F.col("source_file_name").alias("file_name"), "original_file_name", "rows"))
 

@@ -9,6 +9,8 @@ snapshot gives the same answer whenever it is read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -195,6 +197,40 @@ def files_to_load(spark: SparkSession, folder: str) -> DataFrame:
     return L.files_to_load(manifest, facts_table(spark, folder)).select("file_name")
 
 
+def _files_to_check(spark: SparkSession, folder: str) -> DataFrame:
+    return L.files_to_load(L.landing_manifest(landing_files_table(spark, folder)), facts_table(spark, folder))
+
+
+def _checked_files(spark: SparkSession, folder: str) -> DataFrame:
+    return L.check_stored_files(_files_to_check(spark, folder), landing_rows_table(spark, folder))
+
+
+def check_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    return _checked_files(spark, folder).drop("path")
+
+
+def read_landing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return L.stored_text_rows(landing_rows_table(spark, folder), _checked_files(spark, folder))
+
+
+def conform_landing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return L.conform(read_landing_rows(spark, folder))
+
+
+def stamp_provenance(spark: SparkSession, folder: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """Fact rows of the accepted files, by default as if loaded when the newest of the files arrived."""
+    load_time = load_time or _files_to_check(spark, folder).agg(F.max("modified_at")).first()[0]
+    return L.stamp_provenance(conform_landing_rows(spark, folder), load_time)
+
+
+def cleaning_failures(spark: SparkSession, folder: str) -> DataFrame:
+    return L.cleaning_failures(read_landing_rows(spark, folder))
+
+
+def cleaning_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return L.cleaning_quality(read_landing_rows(spark, folder), _checked_files(spark, folder))
+
+
 def parse_spend(spark: SparkSession, folder: str) -> DataFrame:
     rows = landing_rows_table(spark, folder)
     return rows.select("path", "line_no", F.col("spend").alias("spend_text"), C.parse_money("spend").alias("spend"))

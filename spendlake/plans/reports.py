@@ -145,8 +145,3 @@ def kpi_compare_history(facts: DataFrame, today: DateLike = None, days: int = DE
     cur_m, prev_m = K.compare_metrics(revenue_per_conversion)
     long = K.unpivot_pairs(calendar.join(sums, "anchor_date", "left"), cur_m, prev_m, ["anchor_date"])
     return long.orderBy("anchor_date", K.metric_rank(F.col("metric")))
-
-
-def range_bounds(anchor: dt.date, days: int = DEFAULT_DAYS) -> tuple[dt.date, dt.date]:
-    """The default range of a range report: the ``days`` days ending at the anchor."""
-    return anchor - dt.timedelta(days=days - 1), anchor

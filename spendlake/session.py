@@ -1,9 +1,7 @@
-"""Session helpers: a local session for tests and scratch folders for jobs."""
+"""A local session for tests and trials."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -25,21 +23,3 @@ def local_session(cores: int = 8, checkpoint_dir: str | None = None) -> SparkSes
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
-
-
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables.
-
-    Taken from the session's checkpoint directory (``spark.checkpoint.dir``
-    or ``SparkContext.setCheckpointDir``); a job never falls back to a
-    machine-local folder.
-    """
-    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return d
-
-
-def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder path under the shared folder (not created yet)."""
-    return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
