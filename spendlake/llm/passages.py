@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlake.llm.common import broadcast_if_small, checkpointed, in_blocks, slices
+from spendlake.llm.common import checkpointed, in_blocks, slices
 from spendlake.llm.shingles import mix, rows_with_shared_key, word_hashes
 
 #: Words whose joint hash selects a position.
@@ -154,7 +154,7 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, id_col: str =
     shared = anchors.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(rows_with_shared_key, f"id {kind}, place bigint")
     wanted = checkpointed(shared.groupBy("id").agg(F.collect_set("place").alias("places")))
     columns = f"suffix binary, id {kind}, place bigint, before binary"
-    suffixes = texts.join(broadcast_if_small(wanted), "id").select("id", "text", "places").mapInArrow(_suffixes(least_words), columns)
+    suffixes = texts.join(wanted, "id").select("id", "text", "places").mapInArrow(_suffixes(least_words), columns)
     in_order = suffixes.repartitionByRange("suffix", "id").sortWithinPartitions("suffix", "id")
     compared = checkpointed(in_order.mapInArrow(_neighbours(least_words), columns + ", stop bigint"))
     edges = compared.where("stop is null").drop("stop").coalesce(1).sortWithinPartitions("suffix", "id")
