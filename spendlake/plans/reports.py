@@ -10,7 +10,6 @@ holding a tenth of the rows are absorbed by the map-side partial aggregate.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame

@@ -9,7 +9,6 @@ neither a restart nor a replayed batch answers a question twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlake.operators.periods import DateLike, PeriodBounds, resolve_anchor
