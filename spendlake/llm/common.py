@@ -68,7 +68,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int,
     return sorted(((r["text"], r["label"]) for r in rows), key=lambda r: (str(r[1]), r[0]))
 
 
-def in_blocks(texts: Iterable[bytes], limit: int = 1_000_000) -> Iterator[tuple[int, list[bytes]]]:
+def in_blocks(texts: Iterable[bytes], limit: int = 250_000) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts of about ``limit`` bytes together, each block with the place of its first text."""
     block, size, first = [], 0, 0
     for at, text in enumerate(texts):
