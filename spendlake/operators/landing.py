@@ -29,23 +29,23 @@ def landing_manifest(entries: DataFrame) -> DataFrame:
     return entries.where(~F.col("path").contains("/") & F.lower(F.col("file_name")).endswith(".csv"))
 
 
-def already_loaded(manifest: DataFrame, facts: DataFrame) -> DataFrame:
-    """Distinct loaded names among the manifest's names.
+def already_loaded(manifest: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Distinct names in ``loaded`` (the ledger or the facts themselves) among the manifest's names.
 
-    The fact table's name column is semi-joined to the (small) manifest
-    first, so only matching names reach the distinct.
+    The name column is semi-joined to the (small) manifest first, so only
+    matching names reach the distinct.
     """
     names = manifest.select(F.col("file_name").alias("source_file_name"))
-    return facts.select("source_file_name").join(names, "source_file_name", "left_semi").distinct()
+    return loaded.select("source_file_name").join(names, "source_file_name", "left_semi").distinct()
 
 
-def files_to_load(manifest: DataFrame, facts: DataFrame) -> DataFrame:
-    """Manifest entries whose exact, case-sensitive name is not in the fact table.
+def files_to_load(manifest: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Manifest entries whose exact, case-sensitive name is not in ``loaded``, the ledger or the facts themselves.
 
     Content is never compared: a copy under a new name is loaded again.
     """
-    loaded = already_loaded(manifest, facts)
-    return manifest.join(loaded, manifest["file_name"] == loaded["source_file_name"], "left_anti")
+    known = already_loaded(manifest, loaded)
+    return manifest.join(known, manifest["file_name"] == known["source_file_name"], "left_anti")
 
 
 def _missing(header: Column) -> Column:

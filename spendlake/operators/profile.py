@@ -93,6 +93,35 @@ def duplicate_loaded_files(facts: DataFrame) -> DataFrame:
             .select(F.col("source_file_name").alias("file_name"), "original_file_name", "rows"))
 
 
+def split_reloaded_files(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of files that :func:`duplicate_loaded_files` does not list, and those of the files that it lists."""
+    again = duplicate_loaded_files(facts).select(F.col("file_name").alias("source_file_name"))
+    return tuple(facts.join(again, "source_file_name", how).select(*facts.columns) for how in ("left_anti", "left_semi"))
+
+
+def reconcile_files(checks: DataFrame, file_rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Landing files against the fact rows loaded under their names, as multisets of the ten data columns.
+
+    ``checks`` has the files to compare (``file_name``, ``status``), ``file_rows`` the typed rows of the accepted ones.
+    NULL equals NULL.  Per file: its rows on either side and those without a counterpart on the other; a file that was
+    not accepted is ``unreadable`` and has only its loaded rows counted.
+    """
+    loaded = (facts.withColumnRenamed("source_file_name", "file_name").join(checks.select("file_name"), "file_name", "left_semi"))
+    sides = (file_rows.select("file_name", *REQUIRED_COLUMNS, F.lit(1).alias("in_file"), F.lit(0).alias("in_table"))
+             .unionByName(loaded.select("file_name", *REQUIRED_COLUMNS, F.lit(0).alias("in_file"), F.lit(1).alias("in_table"))))
+    per_row = sides.groupBy("file_name", *REQUIRED_COLUMNS).agg(F.sum("in_file").alias("a"), F.sum("in_table").alias("b"))
+    per_file = per_row.groupBy("file_name").agg(
+        F.sum("a").alias("file_rows"), F.sum("b").alias("loaded_rows"),
+        F.sum(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("not_loaded"),
+        F.sum(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("not_in_file"))
+    readable = F.col("status") == "accepted"
+    same = (F.col("not_loaded") == 0) & (F.col("not_in_file") == 0)
+    return checks.select("file_name", "status").join(per_file, "file_name").select(
+        "file_name", F.when(~readable, "unreadable").when(same, "same").otherwise("changed").alias("status"),
+        F.when(readable, F.col("file_rows")).alias("file_rows"), "loaded_rows",
+        *[F.when(readable, F.col(c)).alias(c) for c in ("not_loaded", "not_in_file")])
+
+
 def approx_distinct_campaigns(facts: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct campaigns per platform and month (HyperLogLog++)."""
     return (facts.where(F.col("date").isNotNull())

@@ -54,6 +54,10 @@ def kpi_compare_days(spark: SparkSession, folder: str, days: int = 7,
     return R.kpi_compare(facts, today, days=days, revenue_per_conversion=revenue_per_conversion)
 
 
+def kpi_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return R.kpi_restatements(facts_table(spark, folder))
+
+
 def kpi_compare_wide(spark: SparkSession, folder: str) -> DataFrame:
     facts, today = _facts_and_day(spark, folder)
     return R.kpi_compare_wide(facts, today)
@@ -139,6 +143,13 @@ def duplicate_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     return profile.duplicate_loaded_files(facts_table(spark, folder))
 
 
+def remove_reloaded_files(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """The facts without files loaded again under a new name, whose rows are written to ``quarantine``."""
+    kept, removed = profile.split_reloaded_files(facts_table(spark, folder))
+    removed.write.parquet(quarantine)
+    return kept
+
+
 def approx_distinct_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     return profile.approx_distinct_campaigns(facts_table(spark, folder))
 
@@ -231,6 +242,15 @@ def cleaning_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return L.cleaning_quality(read_landing_rows(spark, folder), _checked_files(spark, folder))
 
 
+def reconcile_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files that are skipped because their name is known, compared with what was loaded under it."""
+    facts, lines = facts_table(spark, folder), landing_rows_table(spark, folder)
+    manifest = L.landing_manifest(landing_files_table(spark, folder))
+    known = L.already_loaded(manifest, facts).withColumnRenamed("source_file_name", "file_name")
+    checks = L.check_stored_files(manifest.join(known, "file_name", "left_semi"), lines)
+    return profile.reconcile_files(checks, L.conform(L.stored_text_rows(lines, checks)), facts)
+
+
 def parse_spend(spark: SparkSession, folder: str) -> DataFrame:
     rows = landing_rows_table(spark, folder)
     return rows.select("path", "line_no", F.col("spend").alias("spend_text"), C.parse_money("spend").alias("spend"))

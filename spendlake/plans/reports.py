@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.operators import kpi as K
 from spendlake.operators.periods import (
     DateLike, PeriodBounds, filter_range, label_periods, parse_group_by, resolve_anchor,
-    resolve_range,
+    resolve_range, utc_date,
 )
 from spendlake.schema import DEFAULT_DAYS, REVENUE_PER_CONVERSION
 
@@ -144,3 +144,27 @@ def kpi_compare_history(facts: DataFrame, today: DateLike = None, days: int = DE
     cur_m, prev_m = K.compare_metrics(revenue_per_conversion)
     long = K.unpivot_pairs(calendar.join(sums, "anchor_date", "left"), cur_m, prev_m, ["anchor_date"])
     return long.orderBy("anchor_date", K.metric_rank(F.col("metric")))
+
+
+def kpi_restatements(facts: DataFrame, days: int = DEFAULT_DAYS,
+                     revenue_per_conversion: float = REVENUE_PER_CONVERSION) -> DataFrame:
+    """How far data loaded later has changed the report of each day on which something was loaded.
+
+    A report covers the ``days`` days up to its anchor, which is found from the rows loaded by then.  Five rows per
+    report: each metric as reported and over all rows of the same days, and how many of those rows came later.
+    Facts are summed by activity and load day first; all that follows has a few rows for each pair of days.
+    """
+    daily = facts.groupBy("date", utc_date(F.col("load_date")).alias("loaded_on")).agg(
+        K.spend_sum().alias("spend"), K.conversions_sum().alias("conversions"), F.count("*").alias("rows"))
+    by_then = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reports = (daily.where(F.col("loaded_on").isNotNull()).groupBy(F.col("loaded_on").alias("report_date")).agg(F.max("date").alias("latest"))
+               .select("report_date", F.least("report_date", F.max("latest").over(by_then)).alias("anchor_date")))
+    covered = reports.withColumn("date", F.explode(F.sequence(F.date_sub("anchor_date", days - 1), F.col("anchor_date"))))
+    known = F.col("loaded_on") <= F.col("report_date")
+    late = F.coalesce(F.sum(F.when(~known, F.col("rows"))), F.lit(0))
+    sums = (covered.join(daily, "date", "left").groupBy("report_date", "anchor_date")
+            .agg(*K.compare_columns(known, F.lit(True)), late.alias("late_rows")))
+    reported, restated = K.compare_metrics(revenue_per_conversion)
+    return K.unpivot_pairs(sums, reported, restated, ("report_date", "anchor_date", "late_rows")).select(
+        "report_date", "anchor_date", "metric", F.col("current_value").alias("reported_value"),
+        F.col("previous_value").alias("restated_value"), "late_rows")

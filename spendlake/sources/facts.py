@@ -1,21 +1,44 @@
-"""The append-only fact table: create, append, read.
+"""The append-only fact table and its ledger of loaded files.
 
-The table is plain Parquet partitioned by activity ``date``, so date-range
-reports prune whole partitions.  There is no key, update or delete; a file's
-rows are identified by ``source_file_name``.
+Each append writes one folder, ``load=<name>/date=<day>/``, of plain Parquet,
+so date-range reports prune whole partitions.  Beside the table lies its
+ledger, one row per load and file.  An append ends by adding its rows to the
+ledger, and only loads named there are ever read: what an interrupted append
+left behind is ignored, and the next run loads those files again.
+
+There is no key, update or delete; a file's rows are identified by
+``source_file_name``.  Run one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.schema import FACT_COLUMNS, FACT_SCHEMA
 
+LEDGER_SCHEMA = "source_file_name string, rows bigint, loaded_at timestamp, load string"
+
+
+def ledger_path(table: str) -> str:
+    return f"{table.rstrip('/')}-ledger"
+
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Read-only scan of the fact table at ``path``, columns in table order."""
-    return spark.read.schema(FACT_SCHEMA).parquet(path).select(*FACT_COLUMNS)
+    """Read-only scan of the fact table at ``path``, columns in table order.
+
+    A Parquet file or folder without a ledger is read whole, as a snapshot.
+    """
+    reader = spark.read.schema(FACT_SCHEMA)
+    if not table_exists(spark, ledger_path(path)):
+        return reader.parquet(path).select(*FACT_COLUMNS)
+    loads = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(path)).select("load").distinct().collect()
+    if not loads:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    root = path.rstrip("/")
+    return reader.option("basePath", root).parquet(*sorted(f"{root}/load={r['load']}" for r in loads)).select(*FACT_COLUMNS)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -27,9 +50,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def create_facts(spark: SparkSession, path: str) -> None:
     """Create an empty fact table at ``path`` if there is none."""
-    if not table_exists(spark, path):
-        (spark.createDataFrame([], FACT_SCHEMA)
-         .write.mode("append").partitionBy("date").parquet(path))
+    if table_exists(spark, ledger_path(path)):
+        return
+    if table_exists(spark, path):
+        raise ValueError(f"{path} has no ledger of loaded files; append its rows to a new table")
+    spark.createDataFrame([], LEDGER_SCHEMA).write.parquet(ledger_path(path))
 
 
 def conform_to_facts(df: DataFrame) -> DataFrame:
@@ -45,11 +70,18 @@ def append_facts(df: DataFrame, path: str) -> None:
     rebalance hint lets adaptive execution split a date that holds most of
     a run's rows across several tasks instead of one.
     """
-    rows = conform_to_facts(df)
-    (rows.hint("rebalance", "date")
-     .write.mode("append").partitionBy("date").parquet(path))
-
-
-def loaded_file_names(facts: DataFrame) -> DataFrame:
-    """Distinct ``source_file_name`` values: the ledger of loaded files."""
-    return facts.select("source_file_name").distinct()
+    spark = df.sparkSession
+    create_facts(spark, path)
+    load = f"run-{uuid.uuid4().hex}"
+    place = f"{path.rstrip('/')}/load={load}"
+    conform_to_facts(df).hint("rebalance", "date").write.partitionBy("date").parquet(place)
+    files = (spark.read.schema(FACT_SCHEMA).parquet(place).groupBy("source_file_name")
+             .agg(F.count("*").alias("rows"), F.max("load_date").alias("loaded_at")))
+    # One file, so that the load appears in the ledger whole or not at all.
+    files.withColumn("load", F.lit(load)).repartition(1).write.mode("append").parquet(ledger_path(path))
+
+
+def loaded_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each file name with rows in the fact table at ``path``, from the ledger alone: ``source_file_name``, ``rows``, ``loaded_at``."""
+    return (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(path)).groupBy("source_file_name")
+            .agg(F.sum("rows").alias("rows"), F.max("loaded_at").alias("loaded_at")))

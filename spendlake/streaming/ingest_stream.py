@@ -9,9 +9,11 @@ names already in the fact table, reject invalid files, append the rest with
 one load time per batch.  Because that body skips loaded names, a replayed
 batch appends nothing twice.
 
-Spark's file sources never list names starting with ``_``; each batch also
-sweeps the directory listing for such files not yet offered, recording
-offered names in a small ledger beside the checkpoint.
+Spark's file streams show neither names starting with ``_`` nor empty files,
+so each run ends with a look at the whole listing.  The report of every batch is
+kept in a table beside the checkpoint; a file that stands there is not loaded
+or reported again.  If a run stops between a batch's append and its report,
+the next run reports those files as skipped.
 """
 
 from __future__ import annotations
@@ -19,13 +21,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlake.operators import landing as L
-from spendlake.plans.ingest import ingest_files, run_load_time
-from spendlake.sources.facts import create_facts, read_facts, table_exists
+from spendlake.plans.ingest import REPORT_SCHEMA, ingest_files, run_load_time
+from spendlake.sources.facts import create_facts, table_exists
 from spendlake.sources.landing import list_landing_dir
 
 FILE_SCHEMA = T.StructType([
@@ -38,28 +40,31 @@ FILE_SCHEMA = T.StructType([
 NO_AGE_LIMIT = "36500d"
 
 
-def _offered_names(spark: SparkSession, ledger: str) -> set[str]:
-    if not table_exists(spark, ledger):
-        return set()
-    return {r["file_name"] for r in spark.read.parquet(ledger).select("file_name").distinct().collect()}
+def load_report(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What became of every file offered so far under ``checkpoint``: the batch loader's report over all batches."""
+    path = _report_path(checkpoint)
+    return spark.read.schema(REPORT_SCHEMA).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], REPORT_SCHEMA)
 
 
-def ingest_batch(spark: SparkSession, landing_dir: str, table: str, ledger: str,
-                 offered: DataFrame, load_time: dt.datetime) -> None:
-    """Load the files one micro-batch offers (plus unseen ``_`` names)."""
+def _report_path(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}-report"
+
+
+def load_unreported(spark: SparkSession, landing_dir: str, table: str, checkpoint: str, load_time: Callable[[], dt.datetime],
+                    offered: DataFrame | None = None) -> None:
+    """Load the listed files that the report lacks: those whose ``path`` is in ``offered``, or all."""
     listing = L.landing_manifest(list_landing_dir(spark, landing_dir))
-    paths = {r["path"] for r in offered.select("path").collect()}
-    seen = _offered_names(spark, ledger)
-    bare_paths = {p.split(":", 1)[-1] for p in paths}
-    entries = [r for r in listing.collect()
-               if r["uri"].split(":", 1)[-1] in bare_paths
-               or (r["file_name"].startswith("_") and r["file_name"] not in seen)]
-    if not entries:
-        return
-    manifest = spark.createDataFrame(entries, listing.schema)
-    ingest_files(spark, manifest, read_facts(spark, table), table, load_time)
-    (spark.createDataFrame([(e["file_name"],) for e in entries], "file_name string")
-     .write.mode("append").parquet(ledger))
+    new = listing.join(load_report(spark, checkpoint), "file_name", "left_anti")
+    if offered is not None:
+        new = new.join(offered.select(_without_scheme("path").alias("place")), _without_scheme("uri") == F.col("place"), "left_semi")
+    entries = new.select(*listing.columns).collect()
+    if entries:
+        report = ingest_files(spark, spark.createDataFrame(entries, listing.schema), table, load_time())
+        report.coalesce(1).write.mode("append").parquet(_report_path(checkpoint))
+
+
+def _without_scheme(location: str) -> Column:
+    return F.regexp_replace(location, "^[^:/]*:", "")
 
 
 def ingest_stream(spark: SparkSession, landing_dir: str, table: str, checkpoint: str,
@@ -71,7 +76,6 @@ def ingest_stream(spark: SparkSession, landing_dir: str, table: str, checkpoint:
     since; nothing is processed twice.
     """
     create_facts(spark, table)
-    ledger = f"{checkpoint.rstrip('/')}-offered"
     reader = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
               .option("pathGlobFilter", "*.[cC][sS][vV]")
               .option("maxFileAge", NO_AGE_LIMIT))
@@ -80,7 +84,7 @@ def ingest_stream(spark: SparkSession, landing_dir: str, table: str, checkpoint:
     files = reader.load(landing_dir).select("path")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(spark, landing_dir, table, ledger, batch, load_time())
+        load_unreported(batch.sparkSession, landing_dir, table, checkpoint, load_time, batch)
 
     query = (files.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", checkpoint)
@@ -88,19 +92,5 @@ def ingest_stream(spark: SparkSession, landing_dir: str, table: str, checkpoint:
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    # Files named with a leading '_' are invisible to the stream; a final
-    # sweep loads any that arrived without a visible companion.
-    hidden_sweep(spark, landing_dir, table, ledger, load_time)
-
-
-def hidden_sweep(spark: SparkSession, landing_dir: str, table: str, ledger: str,
-                 load_time: Callable[[], dt.datetime] = run_load_time) -> None:
-    listing = L.landing_manifest(list_landing_dir(spark, landing_dir))
-    seen = _offered_names(spark, ledger)
-    hidden = listing.where(F.col("file_name").startswith("_") & ~F.col("file_name").isin(list(seen) or [""]))
-    if hidden.head() is None:
-        return
-    entries = hidden.collect()
-    ingest_files(spark, spark.createDataFrame(entries, listing.schema), read_facts(spark, table), table, load_time())
-    (spark.createDataFrame([(e["file_name"],) for e in entries], "file_name string")
-     .write.mode("append").parquet(ledger))
+    # The stream does not see empty files and names with a leading '_'.
+    load_unreported(spark, landing_dir, table, checkpoint, load_time)
