@@ -1,10 +1,10 @@
-"""Passages that repeat across documents, by sparse suffix arrays.
+"""Passages that repeat across documents, by sorting truncated suffixes.
 
-Only suffixes that begin at minimisers are kept: positions whose run of words
-has the smallest hash nearby.  They depend on the text alone, so every repeated
-passage of the wanted length holds one at the same place in all its copies.
-Suffixes are sorted over the whole corpus, neighbours are compared, and matches
-are extended to the left.
+A passage of ``least_words`` words or more repeats if each of its windows of that length does.  A window is the start
+of a suffix; suffixes with the same window are neighbours once sorted.  To sort few of them, windows in a row that
+share a minimiser (their run of words with the smallest hash) are taken together as a stretch: equal windows have the
+same minimiser, so they stand in stretches with the same key.  A stretch that another document holds as a whole is
+settled at once.  Only where stretches of one key differ are their windows sorted one by one.
 """
 
 from __future__ import annotations
@@ -15,130 +15,91 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlake.llm.common import checkpointed, in_blocks, slices
-from spendlake.llm.shingles import mix, rows_with_shared_key, word_hashes
+from spendlake.llm.shingles import mix, run_hashes, word_hashes
 
 #: Words whose joint hash selects a position.
 RUN = 10
 
 
-def _extreme(x: np.ndarray, width: int, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) over ``width`` values from each position on, by doubling."""
-    done = 1
+def minimisers(runs: np.ndarray, width: int) -> np.ndarray:
+    """For each ``width`` runs in a row, the place of the smallest, the first of equals, by doubling."""
+    least, done = np.arange(len(runs)), 1
     while done < width:
         step = min(done, width - done)
-        x = np.concatenate((pick(x[:-step], x[step:]), x[-step:])) if len(x) > step else x
+        one, other = least[:-step], least[step:]
+        least = np.where(runs[one] <= runs[other], one, other)
         done += step
-    return x
-
-
-def minimisers(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions whose run of words is the smallest of some ``width`` runs in a row, and the runs' hashes."""
-    n = len(hashes) - RUN + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    runs = np.zeros(n, dtype=np.uint64)
-    for k in range(RUN):
-        runs *= np.uint64(0xD6E8FEB86659FD93)
-        runs += hashes[k:n + k]
-    runs = mix(runs)
-    least = _extreme(runs, width, np.minimum)
-    highest = _extreme(least[::-1], width, np.maximum)[::-1]
-    at = np.flatnonzero(runs == highest)
-    return at, runs[at].view(np.int64)
-
-
-def _anchors(least_words: int):
-    def anchors(batches):
+    return least
+
+
+def stretches(texts: list[bytes], least_words: int) -> tuple[np.ndarray, ...]:
+    """Windows in a row with one minimiser: its hash, the hash of all their words, the text, the first window's place, their number."""
+    hashes, first = word_hashes(texts)
+    if len(hashes) < least_words:
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
+    run = min(RUN, least_words)
+    runs = mix(run_hashes(hashes, np.arange(len(hashes) - run + 1), run))
+    least = minimisers(runs, least_words - run + 1)
+    text = np.searchsorted(first, np.arange(len(least)), side="right") - 1
+    inside = np.flatnonzero(np.arange(len(least)) + least_words <= first[text + 1])
+    least, text = least[inside], text[inside]
+    begins = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (text[1:] != text[:-1])))) if len(inside) else inside
+    sizes = np.diff(np.append(begins, len(inside)))
+    at = inside[begins]
+    whole = mix(run_hashes(hashes, at, sizes + least_words - 1) + sizes.astype(np.uint64))
+    return runs[least[begins]].view(np.int64), whole.view(np.int64), text[begins], at - first[text[begins]], sizes
+
+
+def _stretches(least_words: int):
+    def found(batches):
         for batch in slices(batches):
-            keys, owners, places = [], [], []
+            parts = [np.zeros((5, 0), np.int64)]
             for offset, block in in_blocks(t or b"" for t in batch.column(1).to_pylist()):
-                hashes, first = word_hashes(block)
-                at, key = minimisers(hashes, least_words - RUN + 1)
-                text = np.searchsorted(first, at, side="right") - 1
-                inside = at + RUN <= first[text + 1]
-                keys.append(key[inside])
-                owners.append(text[inside] + offset)
-                places.append((at - first[text])[inside])
-            join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(join(keys)), batch.column(0).take(pa.array(join(owners))), pa.array(join(places))],
-                                             names=["key", "id", "place"])
-    return anchors
-
-
-def _suffixes(least_words: int):
-    """The words after and before each place, two bytes of hash for each word."""
-    left = least_words - RUN
-
-    def suffixes(batches):
-        for batch in slices(batches):
-            owners, places, after, before = [], [], [], []
+                key, whole, text, start, size = stretches(block, least_words)
+                parts.append(np.stack((key, whole, text + offset, start, size)))
+            key, whole, text, start, size = np.concatenate(parts, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(whole), batch.column(0).take(pa.array(text)), pa.array(start), pa.array(size)],
+                                             names=["key", "whole", "id", "start", "size"])
+    return found
+
+
+def _windows(least_words: int):
+    """Each window of the wanted stretches, as a stretch of its own."""
+    def windows(batches):
+        for batch in slices(batches, 200):
             wanted = batch.column(2).to_pylist()
             for offset, block in in_blocks(t or b"" for t in batch.column(1).to_pylist()):
                 hashes, first = word_hashes(block)
-                short = (hashes >> np.uint64(48)).astype(">u2")
-                for at in range(len(block)):
-                    own = short[first[at]:first[at + 1]]
-                    for place in wanted[offset + at]:
-                        owners.append(offset + at)
-                        places.append(place)
-                        after.append(own[place:place + least_words].tobytes())
-                        before.append(own[max(0, place - left):place][::-1].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(after, pa.binary()), batch.column(0).take(pa.array(owners, pa.int64())), pa.array(places, pa.int64()), pa.array(before, pa.binary())],
-                names=["suffix", "id", "place", "before"])
-    return suffixes
-
-
-def _matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    values = column.to_pylist()
-    sizes = np.array([len(v) // 2 for v in values])
-    return np.frombuffer(b"".join(v.ljust(2 * width, b"\0") for v in values), dtype=">u2").reshape(-1, width), sizes
-
-
-def _neighbours(least_words: int):
-    """Compares sorted suffixes with the nearest of another document on either side.
-
-    Gives matched places, and a task's first and last suffix, whose neighbours are in other tasks.
+                places = [np.unique(np.concatenate([np.arange(w["start"], w["start"] + w["size"]) for w in wanted[offset + k]])) for k in range(len(block))]
+                places = [p[p + least_words <= first[k + 1] - first[k]] for k, p in enumerate(places)]
+                owner = np.repeat(np.arange(len(block)), [len(p) for p in places])
+                place = np.concatenate(places)
+                key = pa.array(mix(run_hashes(hashes, place + first[owner], least_words)).view(np.int64))
+                yield pa.RecordBatch.from_arrays([key, key, batch.column(0).take(pa.array(owner + offset)), pa.array(place), pa.array(np.ones_like(place))],
+                                                 names=["key", "whole", "id", "start", "size"])
+    return windows
+
+
+def compared(batches):
+    """Of stretches sorted by ``key``, ``whole`` and ``id``: those another document holds (``shared``), and those to compare further (``open``).
+
+    What differs from others of its key is open, and so is what may continue in another batch.  Of equal stretches
+    the first and the last are enough to stand for all, as they are of two documents.
     """
-    def common(rows, sizes, one, other):
-        same = rows[one] == rows[other]
-        length = np.where(same.all(axis=1), rows.shape[1], np.argmin(same, axis=1))
-        return np.minimum(length, np.minimum(sizes[one], sizes[other]))
-
-    def found(table: pa.RecordBatch) -> pa.RecordBatch:
-        n = table.num_rows
-        ids = table.column(1)
-        change = np.concatenate(([True], np.asarray(ids.dictionary_encode().indices)[1:] != np.asarray(ids.dictionary_encode().indices)[:-1], [True]))
-        bounds = np.flatnonzero(change)
-        run = np.searchsorted(bounds, np.arange(n), side="right") - 1
-        after, after_sizes = _matrix(table.column(0), least_words)
-        before, before_sizes = _matrix(table.column(3), least_words - RUN)
-        place = table.column(2).to_numpy()
-        start, end = place.copy(), place.copy()
-        for other in (bounds[run] - 1, bounds[run + 1]):
-            own = np.flatnonzero((other >= 0) & (other < n))
-            right = common(after, after_sizes, own, other[own])
-            left = common(before, before_sizes, own, other[own])
-            fits = (left + right >= least_words) & (right > 0)
-            own, left, right = own[fits], left[fits], right[fits]
-            start[own] = np.minimum(start[own], place[own] - left)
-            end[own] = np.maximum(end[own], place[own] + right)
-        hit = np.flatnonzero(end > start)
-        empty = pa.nulls(len(hit), pa.binary())
-        return pa.RecordBatch.from_arrays([empty, ids.take(pa.array(hit)), pa.array(start[hit]), empty, pa.array(end[hit])], names=["suffix", "id", "place", "before", "stop"])
-
-    def compare(batches):
-        carried = first = None
-        for batch in batches:
-            if batch.num_rows:
-                first = first or batch.slice(0, 1)
-                joined = pa.Table.from_batches([carried, batch] if carried else [batch]).combine_chunks().to_batches()[0]
-                yield found(joined)
-                carried = joined.slice(max(0, joined.num_rows - 256))
-        for edge in (first, carried and carried.slice(carried.num_rows - 1)):
-            if edge:
-                yield pa.RecordBatch.from_arrays([*edge.columns, pa.nulls(1, pa.int64())], names=["suffix", "id", "place", "before", "stop"])
-    return compare
+    for batch in batches:
+        n = batch.num_rows
+        if not n:
+            continue
+        differ = lambda column: np.concatenate(([True], column[1:] != column[:-1]))
+        new_key = differ(batch.column(0).to_numpy())
+        new_whole = new_key | differ(batch.column(1).to_numpy())
+        new_id = new_whole | differ(np.asarray(batch.column(2).dictionary_encode().indices))
+        key, whole = np.cumsum(new_key) - 1, np.cumsum(new_whole) - 1
+        shared = np.bincount(whole, new_id)[whole] > 1
+        among = (np.bincount(key, new_whole)[key] > 1) | (key == 0) | (key == key[-1])
+        open_ = among & (~shared | new_whole | np.append(new_whole[1:], True))
+        out = pa.RecordBatch.from_arrays([*batch.columns, pa.array(shared), pa.array(open_)], names=[*batch.schema.names, "shared", "open"])
+        yield out.filter(pa.array(shared | open_))
 
 
 def repeated_passages(documents: DataFrame, least_words: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -149,17 +110,19 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, id_col: str =
     give no row.  Rows that share an id are one document; rows with a null id are left out.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null and text is not null")
-    kind = texts.schema["id"].dataType.simpleString()
-    anchors = texts.mapInArrow(_anchors(least_words), f"key bigint, id {kind}, place bigint")
-    shared = anchors.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(rows_with_shared_key, f"id {kind}, place bigint")
-    wanted = checkpointed(shared.groupBy("id").agg(F.collect_set("place").alias("places")))
-    columns = f"suffix binary, id {kind}, place bigint, before binary"
-    suffixes = texts.join(wanted, "id").select("id", "text", "places").mapInArrow(_suffixes(least_words), columns)
-    in_order = suffixes.repartitionByRange("suffix", "id").sortWithinPartitions("suffix", "id")
-    compared = checkpointed(in_order.mapInArrow(_neighbours(least_words), columns + ", stop bigint"))
-    edges = compared.where("stop is null").drop("stop").coalesce(1).sortWithinPartitions("suffix", "id")
-    spans = (compared.unionByName(edges.mapInArrow(_neighbours(least_words), columns + ", stop bigint"))
-             .where("stop is not null").select("id", F.col("place").alias("start"), "stop").distinct())
+    columns = f"key bigint, whole bigint, id {texts.schema['id'].dataType.simpleString()}, start bigint, size bigint"
+    order = ["key", "whole", "id"]
+
+    def sorted_and_compared(rows: DataFrame) -> DataFrame:
+        return checkpointed(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compared, columns + ", shared boolean, open boolean"))
+
+    long = sorted_and_compared(texts.mapInArrow(_stretches(least_words), columns))
+    wanted = long.where("open").groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("wanted"))
+    single = sorted_and_compared(texts.join(wanted, "id").select("id", "text", "wanted").mapInArrow(_windows(least_words), columns))
+    of_key = Window.partitionBy("key")
+    late = single.where("open").withColumn("shared", F.min("id").over(of_key) != F.max("id").over(of_key))
+    spans = (long.unionByName(single).unionByName(late).where("shared")
+             .select("id", "start", (F.col("start") + F.col("size") - 1 + least_words).alias("stop")))
     before = Window.partitionBy("id").orderBy("start", "stop")
     new = F.coalesce((F.col("start") > F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, -1))).cast("int"), F.lit(1))
     return (spans.withColumn("new", new).withColumn("passage", F.sum("new").over(before)).groupBy("id", "passage")

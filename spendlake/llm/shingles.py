@@ -51,6 +51,13 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, bounds)
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """Hash of each run of ``sizes`` words from ``starts`` on, the same wherever the run stands."""
+    base = 0xD6E8FEB86659FD93
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * _power(base, len(hashes)), dtype=np.uint64)))
+    return (sums[starts + sizes] - sums[starts]) * _power(pow(base, -1, 1 << 64), len(hashes) + 1)[starts]
+
+
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """Sorted distinct hashes of each text's runs of ``width`` words; of all its words, if it has fewer."""
     hashes, first = word_hashes(texts)

@@ -86,6 +86,38 @@ def test_repeated_passages_are_found_and_others_left(spark):
     assert passages.repeated_passages(table(spark, [])).count() == 0
 
 
+def repeated_plainly(texts, least=50):
+    """Every maximal run of words covered by windows that another text holds."""
+    split = [(t or "").lower().split() for t in texts]
+    holders = defaultdict(set)
+    for i, w in enumerate(split):
+        for k in range(len(w) - least + 1):
+            holders[tuple(w[k:k + least])].add(i)
+    out = set()
+    for i, w in enumerate(split):
+        start = stop = None
+        for k in [k for k in range(len(w) - least + 1) if len(holders[tuple(w[k:k + least])]) > 1]:
+            if stop is None or k > stop:
+                out |= {(i, start, stop)} if stop else set()
+                start = k
+            stop = k + least
+        out |= {(i, start, stop)} if stop else set()
+    return out
+
+
+def passages_of(spark, texts):
+    return {tuple(r) for r in passages.repeated_passages(table(spark, texts)).collect()}
+
+
+def test_passages_that_end_in_a_common_line_are_found_whole(spark):
+    footer = prose(30)
+    shared = [f"{prose(RNG.randint(20, 40))} {footer}" for _ in range(30)]
+    texts = [f"{prose(RNG.randint(0, 30))} {s} {prose(RNG.randint(0, 30))}" for s in shared * 2]
+    texts += [f"{prose(45)} {footer} {prose(RNG.randint(0, 30))}" for _ in range(300)]
+    got = passages_of(spark, texts)
+    assert {i for i, _, _ in got} == set(range(60)) and got == repeated_plainly(texts)
+
+
 def test_benchmark_passages_are_found_and_others_left(spark):
     items = [prose(40), prose(25), "só três palavras", None, ""]
     near = items[0].split()
