@@ -118,6 +118,17 @@ def test_passages_that_end_in_a_common_line_are_found_whole(spark):
     assert {i for i, _, _ in got} == set(range(60)) and got == repeated_plainly(texts)
 
 
+def test_every_repeat_in_a_long_document_is_found(spark):
+    shared = prose(55)
+    texts = [" ".join(f"{shared} {prose(3)}" for _ in range(1500)), f"{prose(5)} {shared}", prose(80)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
+    try:
+        got = passages_of(spark, texts)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(got) == 1501 and got == repeated_plainly(texts)
+
+
 def test_benchmark_passages_are_found_and_others_left(spark):
     items = [prose(40), prose(25), "só três palavras", None, ""]
     near = items[0].split()
