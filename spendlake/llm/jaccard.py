@@ -50,18 +50,27 @@ def _sketch(width: int, percent: int):
 
 
 def _sets(width: int):
+    """The whole set of each text, and how many rows it stands for: none, if the text is not the one its id was picked for."""
     def full(batches):
         for batch in slices(batches):
             sets = [s for _, block in in_blocks(batch.column(1).to_pylist()) for s in shingle_sets(block, width)]
+            digests = [hashlib.md5(s.tobytes(), usedforsecurity=False).digest() for s in sets]
+            copies = [n if own == wanted else 0 for own, wanted, n in zip(digests, batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             offsets = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64)))],
-                names=["id", "shingles"])
+                [batch.column(0), pa.array(digests, pa.binary()), pa.array(copies, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64)))],
+                names=["id", "digest", "copies", "shingles"])
     return full
 
 
 def similar_sets(sets: list[np.ndarray], own_block: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between sorted sets that reach ``percent`` Jaccard similarity, as many as connect what is connected.
+    """Links between sorted sets that reach ``percent`` Jaccard similarity, as many as connect what is connected."""
+    return counted_links(sets, own_block, percent, np.ones(len(sets), np.int64))[0]
+
+
+def counted_links(sets: list[np.ndarray], own_block: np.ndarray, percent: int, copies: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """The links of :func:`similar_sets`, and for each set the ``copies`` of all sets that reach the similarity with it.
 
     T-occurrence search: a set's partner must occur in at least T of the inverted lists of its shingles.  The longest
     lists are left out of the merge, which then asks for that many occurrences less, and are probed by binary search.
@@ -78,6 +87,8 @@ def similar_sets(sets: list[np.ndarray], own_block: np.ndarray, percent: int) ->
     mine = np.split(inverse, np.cumsum(sizes)[:-1])
     two = len(np.unique(own_block)) > 1
     block = own_block[order]
+    copies = copies[order]
+    counts = np.zeros(len(order), np.int64)
     top = list(range(len(order)))
 
     def root(x: int) -> int:
@@ -110,22 +121,40 @@ def similar_sets(sets: list[np.ndarray], own_block: np.ndarray, percent: int) ->
             members = places[begins[x]:begins[x] + lengths[x]]
             spot = np.searchsorted(members, near)
             both += members[np.minimum(spot, len(members) - 1)] == near
-        for other in near[100 * both >= percent * (n + sizes[near] - both)].tolist():
+        near = near[100 * both >= percent * (n + sizes[near] - both)]
+        counts[at] += copies[near].sum()
+        counts[near] += copies[at]
+        for other in near.tolist():
             a, b = root(at), root(other)
             if a != b:
                 top[a] = b
                 links.append((int(order[at]), int(order[other])))
-    return links
+    return links, counts[np.argsort(order)]
 
 
 def _links(percent: int):
+    """Links between ids (``a``, ``b``), and rows with a set's ``digest`` and the ``n_links`` found for it in this block or pair of blocks."""
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         flat = table.column("shingles").combine_chunks()
         sets = np.split(flat.values.to_numpy()[flat.offsets[0].as_py():], np.asarray(flat.offsets)[1:-1] - flat.offsets[0].as_py())
-        pairs = similar_sets(sets, table.column("own_block").to_numpy(), percent) if len(sets) > 1 else []
+        own_block, copies, digests = table.column("own_block").to_numpy(), table.column("copies").to_numpy().copy(), table.column("digest")
+        seen = set()
+        for at, digest in enumerate(digests.to_pylist()):
+            if copies[at] and digest in seen:                # a repeated row
+                copies[at] = 0
+            elif copies[at]:
+                seen.add(digest)
+        apart = table.column("first")[0] != table.column("second")[0]
+        pairs, counts = [], np.zeros(len(sets), np.int64)
+        if len(np.unique(own_block)) == 2 if apart else len(sets) > 1:
+            pairs, counts = counted_links(sets, own_block, percent, copies)
         ids = table.column("id")
-        return pa.table({k: ids.take(pa.array([p[i] for p in pairs], pa.int64())) for i, k in enumerate("ab")})
+        counted = np.flatnonzero((copies > 0) & (counts > 0))
+        ends = [pa.concat_arrays([ids.take(pa.array([p[i] for p in pairs], pa.int64())).combine_chunks(), pa.nulls(len(counted), ids.type)]) for i in (0, 1)]
+        return pa.table({"a": ends[0], "b": ends[1],
+                         "digest": pa.concat_arrays([pa.nulls(len(pairs), digests.type), digests.take(pa.array(counted)).combine_chunks()]),
+                         "n_links": pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(counts[counted])])})
     return search
 
 
@@ -145,12 +174,13 @@ def _neighbourhoods(classes: DataFrame, percent: int) -> DataFrame:
 
 def similar_document_groups(documents: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id",
                             text_col: str = "text") -> DataFrame:
-    """Groups of documents connected by similarity: the id, ``n_shingles`` and ``component_id``.
+    """Groups of documents connected by similarity: the id, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set holds its distinct runs of ``width`` words (its whole word sequence, if shorter).  Two documents
     link when 100 * shared >= ``percent`` * all of their shingles; the component is the smallest id reachable.  A
     text that is null or has no word has an empty set and is its own component, as is a row with a null id.  Rows
-    that share an id count as linked.  The result has one row for each row of ``documents``.
+    that share an id count as linked.  ``n_links`` counts the other rows whose text links with the row's own, exact
+    copies among them; rows with an empty set or a null id have none.  The result has one row for each row of ``documents``.
     """
     rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -163,23 +193,26 @@ def similar_document_groups(documents: DataFrame, width: int = 5, percent: int =
     least = F.greatest(F.lit(1), F.floor(F.floor(F.col("n_shingles") * percent / 100) / 10))
     possible = shared.where(F.col("count") >= least).select("id")
 
-    copies = sketches.where(F.col("id").isNotNull()).groupBy("digest").agg(F.min("id").alias("id"))
-    searched = checkpointed(copies.where(F.col("digest").isNotNull()).join(possible, "id", "left_semi").select("id"))
+    copies = sketches.where(F.col("id").isNotNull()).groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    searched = checkpointed(copies.where(F.col("digest").isNotNull()).join(possible, "id", "left_semi").select("id", "digest", "copies"))
     texts = rows.join(broadcast_if_small(searched), "id")
-    classes = checkpointed(texts.mapInArrow(_sets(width), f"id {kind}, shingles array<bigint>"))
+    classes = checkpointed(texts.mapInArrow(_sets(width), f"id {kind}, digest binary, copies bigint, shingles array<bigint>"))
 
     near = checkpointed(_neighbourhoods(classes, percent))
     sizes = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     placed = (near.join(sizes, "component").withColumn("own_block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     work = (classes.join(placed, F.col("id") == F.col("node"))
-            .select("component", F.least("own_block", "other").alias("first"), F.greatest("own_block", "other").alias("second"), "own_block", "id", "shingles"))
-    links = work.groupBy("component", "first", "second").applyInArrow(_links(percent), f"a {kind}, b {kind}")
-    linked = connected_components(links)
+            .select("component", F.least("own_block", "other").alias("first"), F.greatest("own_block", "other").alias("second"), "own_block", "id", "digest", "copies", "shingles"))
+    found = checkpointed(work.groupBy("component", "first", "second").applyInArrow(_links(percent), f"a {kind}, b {kind}, digest binary, n_links bigint"))
+    linked = connected_components(found.where("digest is null").select("a", "b"))
+    counts = found.where("digest is not null").groupBy("digest").agg(F.sum("n_links").alias("others"))
 
-    members = copies.join(linked, F.col("id") == F.col("node"), "left").select("digest", F.coalesce("component", "id").alias("class_component"))
+    members = (copies.where(F.col("digest").isNotNull()).join(linked, F.col("id") == F.col("node"), "left").join(counts, "digest", "left")
+               .select("digest", F.coalesce("component", "id").alias("class_component"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("class_links")))
     return (sketches.drop("firsts").join(members, "digest", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("class_component", "id")).alias("component_id")))
+            .select(F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("class_component", "id")).alias("component_id"),
+                    F.when(F.col("id").isNotNull(), F.coalesce("class_links", F.lit(0))).otherwise(0).alias("n_links")))
 
 
 def groups_of_near_copies(spark: SparkSession, folder: str) -> DataFrame:

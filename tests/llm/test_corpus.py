@@ -66,11 +66,29 @@ def test_similar_groups_match_a_plain_version(spark):
             if a and b and 100 * len(a & b) >= 85 * len(a | b) and top[i] != top[j]:
                 old, new = max(top[i], top[j]), min(top[i], top[j])
                 top = [new if t == old else t for t in top]
-    got = {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in jaccard.similar_document_groups(table(spark, texts), 4, 85).collect()}
+    rows = jaccard.similar_document_groups(table(spark, texts), 4, 85).collect()
+    got = {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in rows}
     assert got == {(i, len(s), top[i]) for i, s in enumerate(sets)}
     assert jaccard.similar_document_groups(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("block", [4000, 15])
+def test_all_links_of_a_document_are_counted(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK_DOCUMENTS", block)
+    texts = []
+    for base in (prose(60).split(), prose(45).split()):
+        for _ in range(40):
+            words = list(base)
+            for _ in range(RNG.randint(0, 2)):
+                words[RNG.randrange(len(words))] = RNG.choice(VOCABULARY)
+            texts.append(" ".join(words))
+    texts += [prose(30), prose(30), None, "", texts[0]]
+    sets = [{tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if (w := (t or "").split()) else set() for t in [*texts, texts[-1]]]
+    links = [sum(i != j and bool(a) and 100 * len(a & b) >= 85 * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)]
+    got = sorted((r["doc_id"], r["n_links"]) for r in jaccard.similar_document_groups(table(spark, texts), 4, 85).collect())
+    assert got == sorted(zip([*range(len(texts)), len(texts) - 1], links))
+
+
 def test_blocks_of_a_neighbourhood_find_the_same_links():
     base = np.arange(100)
     sets = [np.sort(np.concatenate([base[:95], np.array([1000 + i])])) for i in range(12)]
