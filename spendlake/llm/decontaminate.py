@@ -1,24 +1,22 @@
 """Benchmark passages in documents, found with column expressions only.
 
-A document's windows as long as a benchmark item get a SimHash fingerprint.
-Fingerprints are cut into one block more than the bits that may differ, so two
-within that radius agree in a block at least and meet in an equality join.
-What meets is then compared by its shingles.
-
-A window can only be similar to an item if it holds one of a few of the item's
-shingles that together outweigh what may be missing.  Windows are therefore
-laid where such a shingle stands; all others have no chance of a match.
+A window as long as a benchmark item can only be similar to it if it holds one
+of a few of the item's shingles that together outweigh what may be missing.
+Where such a shingle stands, every window that holds it is laid, as parts of an
+item may stand in another order.  Windows with too few of the item's shingles
+are left out by a sum; the others are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.common import broadcast_if_small, checkpointed
 
 WIDTH = 5
-RADIUS = 16
 
 
 def words(text: Column) -> Column:
@@ -37,31 +35,19 @@ def weight(runs: Column) -> Column:
     return F.aggregate(runs, F.lit(0), lambda total, run: total + F.length(run))
 
 
-def fingerprint_bits(items: Column) -> Column:
-    """SimHash of words, as an array of 64 bits: a bit is set if it is in the hashes of most words."""
-    zeros = F.array_repeat(F.lit(0), 64)
-    sums = F.aggregate(F.transform(items, lambda w: F.xxhash64(w)), zeros,
-                       lambda total, h: F.transform(total, lambda t, bit: t + F.getbit(h, bit).cast("int")))
-    return F.transform(sums, lambda t: (2 * t > F.size(items)).cast("int"))
-
-
-def blocks(bits: Column, radius: int = RADIUS) -> Column:
-    """The fingerprint's ``radius`` + 1 blocks, each as its number and bits."""
-    ends = [64 * k // (radius + 1) for k in range(radius + 2)]
-    return F.array(*(F.concat(F.lit(f"{k}:"), F.array_join(F.slice(bits, a + 1, b - a).cast("array<string>"), ""))
-                     for k, (a, b) in enumerate(zip(ends, ends[1:]))))
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once for all places where it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _guards(items: DataFrame, similarity: float) -> DataFrame:
-    """For each item, shingles of which any similar window holds one: its word to look up, the run and its place."""
-    spots = F.transform(shingles(F.col("words")), lambda run, at: F.struct(
-        (-F.length(F.col("words")[at])).alias("rank"), at.alias("at"), run.alias("run")))
+    """For each item, shingles of which any similar window holds one, and the word to look each up by."""
+    spots = F.transform("runs", lambda run: bound(F.split(run, " "), lambda own: F.struct((-F.length(own[0])).alias("rank"), own[0].alias("word"), run.alias("run"))))
     empty = F.struct(F.lit(0).alias("weight"), F.slice(spots, 1, 0).alias("spots"))
     enough = F.aggregate(F.array_sort(spots), empty, lambda have, spot: F.when(
-        have["weight"] > (1 - similarity) * weight(shingles(F.col("words"))), have).otherwise(F.struct(
+        have["weight"] > (1 - similarity) * F.col("weight"), have).otherwise(F.struct(
             (have["weight"] + F.length(spot["run"])).alias("weight"), F.concat(have["spots"], F.array(spot)).alias("spots"))))
-    return (items.select("n_words", F.col("words"), F.explode(enough["spots"]).alias("spot"))
-            .select(F.col("words")[F.col("spot.at")].alias("word"), F.col("spot.at").alias("at"), F.col("spot.run").alias("run"), "n_words").distinct())
+    return items.select("key", "width", F.explode(enough["spots"]).alias("spot")).select("spot.word", "spot.run", "key", "width")
 
 
 def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8, id_col: str = "doc_id",
@@ -70,35 +56,40 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame, similarity: f
 
     Words are runs of letters and digits, case ignored; ``start_word`` counts from 0.  The similarity is the weight of
     shared five-word shingles over that of all, a shingle weighing as much as it has characters.  Of a document and an
-    item, the best passage is given, the first of equals.  Texts and items that are null or have no word match nothing;
+    item, the best passage is given, the first of equals; one cut by the text's start or end only if no full one is
+    similar.  Texts and items that are null or have no word match nothing;
     an item of fewer than five words is one shingle.  Repeated rows give one passage.
     """
     items = checkpointed(
         benchmark.select(F.col(item_col).alias("item"), F.filter(words(F.col(item_text_col)), lambda w: w != "").alias("words"))
-        .where(F.size("words") > 0).distinct().withColumn("n_words", F.size("words")).withColumn("bits", fingerprint_bits(F.col("words"))))
+        .where(F.size("words") > 0).distinct()
+        .select("item", F.xxhash64("item", "words").alias("key"), F.size("words").alias("n_words"), F.least(F.lit(WIDTH), F.size("words")).alias("width"),
+                F.array_distinct(shingles(F.col("words"))).alias("runs")).withColumn("weight", weight(F.col("runs"))))
     guards = checkpointed(_guards(items, similarity))
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").isNotNull())
 
     spots = (texts.select("id", F.posexplode(words(F.col("text"))).alias("place", "word"))
              .join(broadcast_if_small(guards), "word")
-             .groupBy("id").agg(F.collect_set(F.struct("place", "at", "n_words", "run")).alias("spots")))
+             .groupBy("id").agg(F.collect_set(F.struct("place", "run", "key", "width")).alias("spots")))
     own = texts.join(spots, "id").select("id", "spots", words(F.col("text")).alias("words"))
-    standing = F.filter("spots", lambda s: F.array_join(F.slice("words", s["place"] + 1, F.least(F.lit(WIDTH), s["n_words"])), " ") == s["run"])
-    laid = F.array_distinct(F.transform(standing, lambda s: F.struct((s["place"] - s["at"]).alias("start"), s["n_words"].alias("n_words"))))
-    windows = (own.select("id", F.explode(F.transform(laid, lambda w: F.struct(
-        F.greatest(w["start"], F.lit(0)).alias("start"), w["n_words"].alias("n_words"),
-        F.slice("words", F.greatest(w["start"], F.lit(0)) + 1, w["n_words"] + F.least(w["start"], F.lit(0))).alias("words")))).alias("w"))
-        .select("id", "w.*").withColumn("bits", fingerprint_bits(F.col("words"))))
-
-    meet = (windows.withColumn("block", F.explode(blocks(F.col("bits"))))
-            .join(broadcast_if_small(checkpointed(items.select("item", "n_words", F.col("words").alias("item_words"), F.col("bits").alias("item_bits"),
-                                                               F.explode(blocks(F.col("bits"))).alias("block")))), ["n_words", "block"]))
-    apart = F.aggregate(F.zip_with("bits", "item_bits", lambda a, b: F.abs(a - b)), F.lit(0), lambda total, d: total + d)
-    first_block = F.array_position(F.zip_with(blocks(F.col("bits")), blocks(F.col("item_bits")), lambda a, b: a == b), True)
-    near = meet.where((apart <= RADIUS) & (F.substring_index("block", ":", 1).cast("int") + 1 == first_block))
-    a, b = shingles(F.col("words")), shingles(F.col("item_words"))
-    compared = near.select("id", "item", "start", "n_words", (weight(F.array_intersect(a, b)) / weight(F.array_union(a, b))).alias("similarity"))
-    best = F.max_by(F.struct("start", "n_words", "similarity"), F.struct("similarity", -F.col("start")))
+    run_at = lambda place, width: F.array_join(F.slice("words", place + 1, width), " ")
+    standing = own.select("id", "words", F.filter("spots", lambda s: run_at(s["place"], s["width"]) == s["run"]).alias("spots"))
+    met = (standing.select("id", "words", "spots", F.explode(F.array_distinct("spots.key")).alias("key")).join(broadcast_if_small(items), "key")
+           .withColumn("places", F.transform(F.filter("spots", lambda s: s["key"] == F.col("key")), lambda s: s["place"])))
+
+    reach = F.col("n_words") - F.col("width")
+    around = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(F.greatest(p - reach, F.lit(0)), F.least(p + reach, F.size("words") - F.col("width"))))))
+    held = F.filter(F.transform(around, lambda p: F.struct(p.alias("place"), run_at(p, F.col("width")).alias("run"))),
+                    lambda h: F.array_contains("runs", h["run"]))
+    starts = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p - reach, p))))
+    laid = bound(held, lambda hits: F.filter(starts, lambda start: F.aggregate(hits, F.lit(0), lambda total, h: total + F.when(
+        h["place"].between(start, start + reach), F.length(h["run"])).otherwise(0)) >= similarity * F.col("weight")))
+    windows = met.select("id", "item", "n_words", "runs", F.explode(F.transform(laid, lambda start: F.struct(
+        F.greatest(start, F.lit(0)).alias("start"),
+        F.slice("words", F.greatest(start, F.lit(0)) + 1, F.col("n_words") + F.least(start, F.lit(0))).alias("words")))).alias("w"))
+    a, b = shingles(F.col("w.words")), F.col("runs")
+    compared = windows.select("id", "item", "w.start", "n_words", (F.size("w.words") == F.col("n_words")).alias("full"), (weight(F.array_intersect(a, b)) / weight(F.array_union(a, b))).alias("similarity"))
+    best = F.max_by(F.struct("start", "n_words", "similarity"), F.struct("full", "similarity", -F.col("start")))
     return (compared.where(F.col("similarity") >= similarity).groupBy("id", "item").agg(best.alias("best"))
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), F.col("best.start").alias("start_word"),
                     F.col("best.n_words").alias("n_words"), F.col("best.similarity").alias("similarity")))

@@ -158,6 +158,15 @@ def test_benchmark_passages_are_found_and_others_left(spark):
     assert decontaminate.benchmark_passages(table(spark, []), benchmark).count() == 0
 
 
+def test_benchmark_items_in_another_order_are_found(spark):
+    items = [prose(56), prose(48)]
+    halves = lambda text: (w := text.split()) and " ".join(w[len(w) // 2:] + w[:len(w) // 2])
+    texts = [f"{prose(30)} {halves(items[0])} {prose(30)}", halves(items[1]), f"{prose(9)} {' '.join(items[0].split()[:28])} {prose(40)}"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["start_word"]) for r in decontaminate.benchmark_passages(table(spark, texts), benchmark).collect()}
+    assert got == {(0, 0, 30), (1, 1, 0)}
+
+
 def test_personal_data_and_disclosing_terms(spark):
     # All addresses and numbers are made up for the test.
     texts = ["a@b.c_x@y.z and 1.2.3.4.5.6.7.8 or 256.1.1.1", "card 4111 1111 1111 1111, +1 (262) 555-3752", "4" * 5000, *ODD]
