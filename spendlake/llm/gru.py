@@ -111,11 +111,10 @@ def _backwards(data, p, side, keep, d_states, grads) -> None:
 
 def train(texts: list[bytes], labels: np.ndarray, n_labels: int, steps: int = 240, batch: int = 256,
           hidden: int = HIDDEN, rate: float = 0.02, seed: int = 7) -> dict[str, np.ndarray]:
-    """Fit the network to segments of labelled texts; every position carries its text's label."""
+    """Fit the network to segments of labelled texts; every position carries its text's label, padding none."""
     rng = np.random.default_rng(seed)
     data, used, owner = segments(texts)
-    full = used == SEGMENT if (used == SEGMENT).any() else used > 0
-    data, target = data[full], np.asarray(labels)[owner[full]]
+    target = np.asarray(labels)[owner]
     p = {"bias": np.zeros(n_labels, np.float32)}
     for side in "fb":
         p["in_" + side] = rng.normal(0, 0.3, (3 * hidden, 256)).astype(np.float32)
@@ -134,7 +133,8 @@ def train(texts: list[bytes], labels: np.ndarray, n_labels: int, steps: int = 24
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         d = scores / scores.sum(axis=1, keepdims=True)
         d[:, y, np.arange(len(y))] -= 1
-        d /= d.shape[0] * d.shape[2]
+        d *= (np.arange(SEGMENT)[:, None] < used[pick])[:, None, :]
+        d /= used[pick].sum()
         grads = {"bias": d.sum(axis=(0, 2))}
         for side in "fb":
             grads["out_" + side] = np.einsum("tkn,tun->ku", d, states[side], optimize=True)

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from spendlake.llm import gru
 from spendlake.llm.common import id_bucket, in_blocks, labelled_sample, slices
 
-#: Documents per language that the network is fitted to, and the bytes read of each.  Prediction reads whole texts.
+#: Documents per language that the network is fitted to.
 TRAINING_DOCUMENTS = 150
-TRAINING_BYTES = 600
 
 UNDETERMINED = "und"
 
@@ -32,7 +31,7 @@ def train_language_model(documents: DataFrame, labels: DataFrame, per_language:
     languages = sorted({label for _, label in sample})
     if len(languages) < 2:
         return LanguageModel(languages, {})
-    weights = gru.train([t[:TRAINING_BYTES] for t, _ in sample], np.array([languages.index(x) for _, x in sample]),
+    weights = gru.train([t for t, _ in sample], np.array([languages.index(x) for _, x in sample]),
                         len(languages), hidden=6, steps=180)
     return LanguageModel(languages, weights)
 

@@ -251,6 +251,16 @@ def test_language_of_held_out_texts(spark, spoken):
     assert all(odd[i] == ("und", 0.0) for i in (0, 1, 2, 4, 7)) and odd[3][0] in "ab"
 
 
+def test_language_behind_a_long_foreign_header_is_learned(spark):
+    # Both languages are made up for the test.
+    one, other = (["".join(RNG.choice(s) for _ in range(5)) for _ in range(200)] for s in ("aeioulmn", "zkrtxvwq"))
+    texts = [f"{prose(110, other)} {prose(220, one)}" if i % 2 else prose(200, other) for i in range(80)]
+    labels = spark.createDataFrame([(i, "ba"[i % 2]) for i in range(80)], "id long, label string")
+    model = language.train_language_model(table(spark, texts), labels)
+    held_out = table(spark, [prose(60, one) for _ in range(20)])
+    assert {r["lang_pred"] for r in language.identify_language(held_out, model).collect()} == {"a"}
+
+
 def test_toxicity_of_held_out_texts(spark, spoken):
     known = spoken.where("doc_id < 400")
     model = toxicity.train_toxicity_model(known, known.selectExpr("doc_id as id", "toxic as label"))
@@ -260,6 +270,12 @@ def test_toxicity_of_held_out_texts(spark, spoken):
     assert {r["score"] for r in toxicity.score_toxicity(table(spark, [None, ""]), model).collect()} == {0.0}
 
 
+def test_network_learns_from_short_texts_beside_long_ones():
+    texts = [b"abcabc" * 30, b"xyzxyz" * 5]
+    weights = train(texts, np.array([0, 1]), 2, steps=60, batch=8)
+    assert text_probabilities(texts, weights).argmax(axis=1).tolist() == [0, 1]
+
+
 def test_network_learns_two_alphabets():
     texts = [b"abcabc" * 12, b"xyzxyz" * 12]
     weights = train(texts, np.array([0, 1]), 2, steps=60, batch=8)
