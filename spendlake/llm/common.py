@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,27 @@ def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def joined_to_classes(rows: DataFrame, classes: DataFrame, key: str, size: str, largest: int = 10_000) -> DataFrame:
+    """``rows`` with the columns of ``classes`` (unique by ``key``, null where there is none), however unequal the classes.
+
+    ``size`` tells how many rows a class has.  The ``largest`` classes are sent to every executor; each of the others has
+    at most one in ``largest`` of the rows, so no task of the shuffled join gets many.  Pass checkpointed tables.
+    """
+    if classes.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(classes), key, "left")
+    hot = checkpointed(classes.orderBy(F.desc(size), key).limit(largest))
+    names = F.broadcast(hot.select(key))
+    return (rows.join(F.broadcast(hot), key)
+            .unionByName(rows.join(names, key, "left_anti").join(classes.join(names, key, "left_anti"), key, "left")))
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet in the shared checkpoint folder and read again: compact, and safe from lost executors."""
+    place = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(place)
+    return df.sparkSession.read.schema(df.schema).parquet(place)
+
+
 def sampled_ids(labels: DataFrame, per_label: int) -> DataFrame | None:
     """About ``per_label`` rows of each label in ``labels`` (``id``, ``label``), marked for broadcast; None without labels.
 
