@@ -32,7 +32,7 @@ def plain_alignment(ids_a, ids_b, a, b):
 
 def test_alignment_matches_overlaps_of_all_pairs(spark):
     rng = random.Random(2)
-    letters = "abcdeXYZ 0189'.,-\n\t  éüñ长文🙂 ▁<>|"
+    letters = "abcdeXYZ 0189'.,-\n\t  \u00a0éüñ长文🙂<>|"
     texts = [None, "", " ", "\n", "x", "<|endoftext|> </s> <0x41>", "it's  two   spaces ", "unbelievable antidisestablishmentarianism 12345678", "\0", "not ▁ spelled"]
     texts += ["".join(rng.choice(letters) for _ in range(rng.randint(1, 120))) for _ in range(60)] + ["the same text again"] * 3
     path_a, path_b = f"{FOLDER}/byte_bpe_50k.json", f"{FOLDER}/piece_bpe_32k.model"
