@@ -79,7 +79,7 @@ def parse_count(c: Column | str) -> Column:
     return F.bround(exact, 0).try_cast("bigint")
 
 
-def _make_date(y: Column, m: Column, d: Column) -> Column:
+def make_date(y: Column, m: Column, d: Column) -> Column:
     text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
     return F.try_to_date(text, "yyyy-MM-dd")
 
@@ -94,7 +94,7 @@ def parse_date(c: Column | str) -> Column:
     s = strip_ws(c)
     candidates = []
     for pattern, (yi, mi, di) in _DATE_LAYOUTS:
-        candidates.append(F.when(s.rlike(pattern), _make_date(
+        candidates.append(F.when(s.rlike(pattern), make_date(
             F.regexp_extract(s, pattern, yi),
             F.regexp_extract(s, pattern, mi),
             F.regexp_extract(s, pattern, di))))
@@ -104,7 +104,7 @@ def parse_date(c: Column | str) -> Column:
         & (F.regexp_extract(s, p, 5).try_cast("int") < 60)
         & (F.regexp_extract(s, p, 6).try_cast("int") < 60)
     )
-    candidates.append(F.when(s.rlike(p) & time_ok, _make_date(
+    candidates.append(F.when(s.rlike(p) & time_ok, make_date(
         F.regexp_extract(s, p, 1), F.regexp_extract(s, p, 2), F.regexp_extract(s, p, 3))))
     return F.coalesce(*candidates)
 

@@ -49,7 +49,8 @@ def load_run_totals(facts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), spend_sum().alias("spend"))
 
 
-def _row_hashes(df: DataFrame, cols) -> tuple:
+def row_hashes(df: DataFrame, cols) -> tuple:
+    """Two independent 64-bit hashes of a row's ``cols``; NULL equals NULL, numbers count by value."""
     # -0.0 and 0.0 are the same number; give them the same bits.
     normal = [F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)) if c == "spend" else F.col(c)
               for c in cols]
@@ -68,7 +69,7 @@ def content_fingerprints(facts: DataFrame, cols=REQUIRED_COLUMNS) -> DataFrame:
     multisets always give equal fingerprints, and unequal ones collide with
     negligible probability.  The work is one aggregation by file name.
     """
-    h1, h2 = _row_hashes(facts, cols)
+    h1, h2 = row_hashes(facts, cols)
     low = F.lit(0xFFFFFFFF)
     hashed = facts.select("source_file_name", "load_date", h1.alias("h1"), h2.alias("h2"))
     return hashed.groupBy("source_file_name").agg(

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from spendlake.functions import cleaning as C
 from spendlake.operators import landing as L
-from spendlake.operators import periods, profile
+from spendlake.operators import file_dates, overlap, periods, profile, spelling
+from spendlake.plans import activity, explain, outliers
 from spendlake.plans import questions as Q
 from spendlake.plans import reports as R
 from spendlake.plans import requests as MR
@@ -289,6 +290,42 @@ def export_kpi_single_csv(spark: SparkSession, folder: str, output: str) -> Data
     return read_csv(spark, output, schema)
 
 
+def explain_kpi_change(spark: SparkSession, folder: str) -> DataFrame:
+    facts, today = _facts_and_day(spark, folder)
+    return explain.explain_kpi_change(facts, today)
+
+
+def overlapping_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    return overlap.overlapping_loaded_files(facts_table(spark, folder))
+
+
+def dates_by_file_order(spark: SparkSession, folder: str) -> DataFrame:
+    rows = landing_rows_table(spark, folder).select("path", "line_no", "date")
+    return file_dates.dates_by_file_order(rows).select("path", "line_no", "date_text", "day_first", "date")
+
+
+def unusual_campaign_days(spark: SparkSession, folder: str) -> DataFrame:
+    return outliers.unusual_campaign_days(facts_table(spark, folder))
+
+
+def dimension_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of each dimension, with its rows in the fact table and in the landing files to load together."""
+    rows = facts_table(spark, folder).select("spend", *DIMENSIONS).unionByName(conform_landing_rows(spark, folder).select("spend", *DIMENSIONS))
+    return profile.dimension_value_counts(rows).drop("spend")
+
+
+def dimension_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return spelling.spelling_variants(dimension_values(spark, folder))
+
+
+def distinct_counts_by_request(spark: SparkSession, folder: str, summary: str) -> DataFrame:
+    """Active campaigns and accounts in the range of each valid range request, from daily summaries written to ``summary``."""
+    requests = validate_metric_requests(spark, folder).where("mode = 'single' AND status = 'ok'")
+    activity.write_activity_summary(facts_table(spark, folder), summary)
+    return (activity.distinct_counts(requests.select("request_id", "range_start", "range_end"), summary)
+            .select("request_id", "range_start", "range_end", "campaigns", "accounts"))
+
+
 def semantic_question_match(spark: SparkSession, folder: str) -> DataFrame:
     from spendlake.plans.semantic import semantic_question_match as match
     return match(questions_table(spark, folder))

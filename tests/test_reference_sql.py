@@ -32,6 +32,9 @@ CASES = {
     "load_run_totals": jobs.load_run_totals,
     "landing_manifest": jobs.landing_manifest,
     "files_to_load": jobs.files_to_load,
+    "explain_kpi_change": jobs.explain_kpi_change,
+    "overlapping_loaded_files": jobs.overlapping_loaded_files,
+    "unusual_campaign_days": jobs.unusual_campaign_days,
 }
 
 ORDERED = {"kpi_compare", "kpi_compare_seven_days", "kpi_by_platform", "kpi_by_all_dimensions",
@@ -43,7 +46,7 @@ def _norm(v):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
-    return v
+    return tuple(v) if isinstance(v, list) else v
 
 
 def _key(row):
@@ -67,3 +70,31 @@ def test_matches_reference_sql(spark, sf001, duck, name):
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_slash_dates_match_reference_sql(spark, sf001, duck):
+    """The SQL gives the dates of two short numbers and a year; all others are those of the ordinary parser."""
+    rows = jobs.dates_by_file_order(spark, sf001).collect()
+    want = set(duck.execute(reference_sql("dates_by_file_order")).fetchall())
+    assert want and want <= set(map(tuple, rows))
+    plain = {(r["path"], r["line_no"]): r["date"] for r in jobs.parse_activity_date(spark, sf001).collect()}
+    slashed = {w[:2] for w in want}
+    assert all(r["date"] == plain[r["path"], r["line_no"]] for r in rows if (r["path"], r["line_no"]) not in slashed)
+
+
+def test_spelling_variants_match_a_comparison_of_all_values(spark, sf001, duck):
+    values = jobs.dimension_values(spark, sf001).toPandas()
+    duck.register("dimension_values", values)
+    want = duck.execute(reference_sql("dimension_spelling_variants")).fetchall()
+    assert want and sorted(want) == sorted(map(tuple, jobs.dimension_spelling_variants(spark, sf001).collect()))
+
+
+def test_distinct_counts_stay_within_five_per_cent(spark, sf001, duck, tmp_path):
+    got = jobs.distinct_counts_by_request(spark, sf001, f"{tmp_path}/activity").toPandas()
+    duck.register("got", got)
+    exact = duck.execute("""
+        SELECT campaigns, COUNT(DISTINCT campaign), accounts, COUNT(DISTINCT account) FROM got
+        LEFT JOIN ad_facts ON date BETWEEN CAST(range_start AS DATE) AND CAST(range_end AS DATE) GROUP BY request_id, campaigns, accounts""").fetchall()
+    assert len(exact) == len(got) > 100
+    for campaigns, all_campaigns, accounts, all_accounts in exact:
+        assert abs(campaigns - all_campaigns) <= max(1, 0.05 * all_campaigns) and abs(accounts - all_accounts) <= max(1, 0.05 * all_accounts)
