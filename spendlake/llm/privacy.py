@@ -1,8 +1,8 @@
 """Personal data in documents, and terms that give it away, with column expressions only.
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
-numbers.  Terms near them are then weighed by how much they tell about one of
-these entities: over the whole corpus, the information that a term's presence
+numbers.  Terms in the same texts are then weighed by how much they tell about
+one of these entities: over the whole corpus, the information that a term's presence
 gives about the entity, as a share of the information in the entity itself.
 Where that share is high, the term is removed or generalised as well.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.common import broadcast_if_small, checkpointed, version
-from spendlake.llm.decontaminate import words
+from spendlake.llm.decontaminate import bound, words
 
 # Possessive repeats and look-behinds keep each search linear in the text; they do not change what matches.
 _LOCAL = "[A-Za-z0-9._%+-]"
@@ -27,13 +27,10 @@ PATTERNS = {
 SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 KINDS = (*PATTERNS, "term")
 
-#: Characters on either side of an entity whose words count as its surroundings.
-SURROUNDINGS = 60
-
 #: Share of an entity's information from which a term is generalised, and from which it is removed.
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
 
-SPAN = "array<struct<start: int, kind: int, end: int, value: string, near: string>>"
+SPAN = "array<struct<start: int, kind: int, end: int, value: string>>"
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -60,10 +57,10 @@ def _spans(kind: str, found: Column, gaps: Column) -> Column:
         begin = have["at"] + F.length(step["gap"])
         value = step["value"]
         span = F.struct(begin.cast("int").alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (begin + F.length(value)).cast("int").alias("end"),
-                        value.alias("value"), F.concat(F.right(step["gap"], F.lit(SURROUNDINGS)), F.lit(" "), F.left(step["next"], F.lit(SURROUNDINGS))).alias("near"))
+                        value.alias("value"))
         return F.struct((begin + F.length(value)).alias("at"), F.concat(have["spans"], F.array(span)).cast(SPAN).alias("spans"))
 
-    steps = F.transform(found, lambda value, at: F.struct(value.alias("value"), F.get(gaps, at).alias("gap"), F.get(gaps, at + 1).alias("next")))
+    steps = F.transform(found, lambda value, at: F.struct(value.alias("value"), F.get(gaps, at).alias("gap")))
     return F.filter(F.aggregate(steps, start, add, lambda done: done["spans"]), lambda s: _is_valid(kind, s["value"]))
 
 
@@ -78,28 +75,41 @@ def base_spans(texts: DataFrame) -> DataFrame:
     return split.select("id", "version", F.array_sort(F.concat(*spans)).alias("spans"))
 
 
+def _terms_in_place(text: Column) -> Column:
+    """Each different word of a text once, with the words on either side of its first occurrence as ``context``.
+
+    Words written together with digits or @ are left out, as they may be part of an entity.
+    """
+    def neighbours(own: Column) -> Column:
+        return F.array_sort(F.transform(own, lambda word, at: F.struct(word.alias("term"), at.alias("at"), F.xxhash64(F.get(own, at - 1), F.lit(0), F.get(own, at + 1)).alias("context"))))
+
+    plain = F.regexp_replace(text, r"\S*[0-9@]\S*", " ")
+    return bound(bound(words(plain), neighbours), lambda found: F.filter(
+        found, lambda word, at: (word["term"] != "") & ((at == 0) | (F.get(found, at - 1)["term"] != word["term"]))))
+
+
 def disclosing_terms(texts: DataFrame, spans: DataFrame, least_contexts: int = 3) -> DataFrame:
-    """Terms that give away an entity near them: ``term`` and ``disclosure``, the share of its information.
+    """Terms that give away an entity found in the same texts: ``term`` and ``disclosure``, the share of its information.
 
-    With n documents, of which some hold the entity, some the term and some both close together, the term tells
+    With n documents, of which some hold the entity, some the term and some both, the term tells
     log2(n * both / (entity * term)) bits of the entity's log2(n / entity).  A term needs ``least_contexts`` different
-    surroundings, so that copies of one text prove nothing.
+    surroundings, so that copies of one text prove nothing; they are told apart by two bitmaps, which never count too many.
+    Documents are counted by term before anything is joined, so a frequent term is one row however many hold it.
     """
-    entities = spans.select("id", F.explode("spans").alias("s")).select("id", F.lower("s.value").alias("entity"), "s.near")
-    plain = F.regexp_replace("near", r"\S*[0-9@]\S*", " ")
-    near = (entities.select("id", "entity", F.xxhash64("near").alias("context"), F.explode(F.array_distinct(words(plain))).alias("term"))
-            .where(F.length("term") > 2).groupBy("entity", "term")
-            .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("id").alias("both")))
-    near = checkpointed(near.where(F.col("contexts") >= least_contexts))
-    n_entity = entities.groupBy("entity").agg(F.count_distinct("id").alias("n_entity"))
-    terms = checkpointed(near.select("term").distinct())
-    n_term = (texts.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
-              .join(broadcast_if_small(terms), "term").groupBy("term").agg(F.count("*").alias("n_term")))
+    held = checkpointed(spans.select("id", "version", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity")))
+    n_entity = held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= least_contexts)
+    repeated = held.join(n_entity, "entity").groupBy("id", "version").agg(F.collect_set(F.struct("entity", "n_entity")).alias("entities"))
+    repeated = checkpointed(repeated).withColumnsRenamed({"id": "held_id", "version": "held_version"})
+    together = (texts.join(broadcast_if_small(repeated), F.col("id").eqNullSafe(F.col("held_id")) & (F.col("version") == F.col("held_version")))
+                .select("entities", F.inline(_terms_in_place(F.col("text")))).select(F.inline("entities"), "term", "context"))
+    seen = [F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(context, {k}), 64) as int))")).alias(f"seen_{k}") for k in (0, 1)]
+    near = together.groupBy("entity", "n_entity", "term").agg(F.count("*").alias("both"), *seen)
+    near = near.where(F.greatest(F.bit_count("seen_0"), F.bit_count("seen_1")) >= least_contexts)
+    n_term = texts.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     n = F.lit(float(max(2, texts.count())))
     known = F.greatest(F.log2(n / F.col("n_entity")), F.lit(1e-9))
     told = F.log2(n * F.col("both") / (F.col("n_entity") * F.col("n_term")))
-    return (near.join(n_entity, "entity").join(n_term, "term").groupBy("term").agg(F.max(told / known).alias("disclosure"))
-            .where(F.col("disclosure") >= GENERALISE_FROM))
+    return near.join(n_term, "term").groupBy("term").agg(F.max(told / known).alias("disclosure")).where(F.col("disclosure") >= GENERALISE_FROM)
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_contexts: int = 3) -> DataFrame:

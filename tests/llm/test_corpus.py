@@ -180,6 +180,12 @@ def test_personal_data_and_disclosing_terms(spark):
     named = spans[3 + len(ODD)]
     assert ("term", "Quillon") in [(k, v) for k, _, v in named] and ("email", "q@made-up.org") in [(k, v) for k, _, v in named]
     assert not any(spans[i] for i in range(len(texts) - 40, len(texts)))
+    # A short name in the greeting gives away the address at the end of the letter, however far apart they are; copies prove nothing.
+    other = [" ".join(VOCABULARY[k:k + 90]) for k in range(0, 540, 90)]
+    letters = [f"{o[:20]} Zy {o[20:]} r@made-up.org" for o in other] + [f"{prose(5)} Vox {prose(9)} s@made-up.org"] * 6
+    found = {r["doc_id"]: [s["value"] for s in r["spans"]] for r in privacy.find_personal_data(table(spark, letters + [prose(60) for _ in range(40)])).collect()}
+    assert all(found[i] == ["Zy", "r@made-up.org"] for i in range(6)) and all(found[i] == ["s@made-up.org"] for i in range(6, 12))
+    assert privacy.find_personal_data(table(spark, [])).count() == 0
     text = spark.createDataFrame([("to a@b.co now",)], "t string").select(privacy.sanitised_text(F.col("t"), F.expr(
         "array(named_struct('start', 3, 'end', 9, 'kind', 'email', 'value', 'a@b.co', 'removed', false))")))
     assert text.first()[0] == "to [email] now"
