@@ -327,5 +327,10 @@ def distinct_counts_by_request(spark: SparkSession, folder: str, summary: str) -
 
 
 def semantic_question_match(spark: SparkSession, folder: str) -> DataFrame:
-    from spendlake.plans.semantic import semantic_question_match as match
-    return match(questions_table(spark, folder))
+    """The report that each question of both logs asks for; what words mean is learned from the same logs."""
+    from spendlake.functions.intent import question_text
+    from spendlake.plans.semantic import learn_meanings, match_questions
+    logged = questions_table(spark, folder).dropDuplicates(["question_id"]).select(F.lit("questions").alias("log"), "question_id", question_text(F.col("body")).alias("question"))
+    typed = spark.read.parquet(f"{folder.rstrip('/')}/free_questions.parquet").select(F.lit("free_questions").alias("log"), "question_id", F.col("text").alias("question"))
+    both = typed.unionByName(logged)
+    return match_questions(both, *learn_meanings(typed, "question"), "question")

@@ -34,11 +34,19 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(FACT_SCHEMA)
     if not table_exists(spark, ledger_path(path)):
         return reader.parquet(path).select(*FACT_COLUMNS)
-    loads = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(path)).select("load").distinct().collect()
-    if not loads:
-        return spark.createDataFrame([], FACT_SCHEMA)
+    loads = load_names(spark, path)
+    return read_loads(spark, path, loads) if loads else spark.createDataFrame([], FACT_SCHEMA)
+
+
+def load_names(spark: SparkSession, path: str) -> list[str]:
+    """The complete loads of the fact table at ``path``."""
+    return sorted(r["load"] for r in spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(path)).select("load").distinct().collect())
+
+
+def read_loads(spark: SparkSession, path: str, loads: list[str]) -> DataFrame:
+    """The fact rows of the given loads alone."""
     root = path.rstrip("/")
-    return reader.option("basePath", root).parquet(*sorted(f"{root}/load={r['load']}" for r in loads)).select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).option("basePath", root).parquet(*(f"{root}/load={name}" for name in loads)).select(*FACT_COLUMNS)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
