@@ -23,6 +23,8 @@ _MONEY_SHAPE = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 # Counts: a plain decimal number with optional sign, fraction and exponent.
 _COUNT_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# One with an exponent: sign, digits before and after the point, power of ten.
+_COUNT_POWER = r"^([+-]?)([0-9]*)\.?([0-9]*)[eE]([+-]?0*[0-9]{1,3})$"
 
 # Date layouts, tried in this order; each regex captures year, month, day.
 _DATE_LAYOUTS = (
@@ -73,8 +75,15 @@ def parse_count(c: Column | str) -> Column:
     lone sign give NULL, as does a value outside the 64-bit range.
     """
     s = strip_ws(c)
+    part = lambda n: F.regexp_extract(s, _COUNT_POWER, n)
+    # Move the point by the power of ten first, so that the digits around it are those of the value.
+    zeros = F.lit("0" * 999)
+    digits = F.concat(zeros, part(2), part(3), zeros)
+    point = F.length(part(2)) + part(4).try_cast("int") + 999
+    plain = F.when(s.rlike(_COUNT_POWER), F.concat(part(1), F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))).otherwise(s)
     # Past 17 decimals it only matters whether anything is left; one digit says so.
-    short = F.regexp_replace(s, r"(\.[0-9]{17})[0-9]*[1-9][0-9]*", "$11")
+    short = F.regexp_replace(plain, r"(\.[0-9]{17})[0-9]*[1-9][0-9]*", "$11")
+    short = F.regexp_replace(short, r"(\.[0-9]{18})0+$", "$1")
     exact = F.when(s.rlike(_COUNT_SHAPE), short.try_cast("decimal(38,18)"))
     return F.bround(exact, 0).try_cast("bigint")
 

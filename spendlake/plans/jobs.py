@@ -243,13 +243,18 @@ def cleaning_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return L.cleaning_quality(read_landing_rows(spark, folder), _checked_files(spark, folder))
 
 
-def reconcile_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing files that are skipped because their name is known, compared with what was loaded under it."""
-    facts, lines = facts_table(spark, folder), landing_rows_table(spark, folder)
-    manifest = L.landing_manifest(landing_files_table(spark, folder))
+def skipped_landing_files(spark: SparkSession, folder: str, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Landing files that loading skips because ``facts`` has their name: their checks, and the typed rows of the accepted ones."""
+    lines, manifest = landing_rows_table(spark, folder), L.landing_manifest(landing_files_table(spark, folder))
     known = L.already_loaded(manifest, facts).withColumnRenamed("source_file_name", "file_name")
     checks = L.check_stored_files(manifest.join(known, "file_name", "left_semi"), lines)
-    return profile.reconcile_files(checks, L.conform(L.stored_text_rows(lines, checks)), facts)
+    return checks, L.conform(L.stored_text_rows(lines, checks))
+
+
+def reconcile_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files that are skipped because their name is known, compared with what was loaded under it."""
+    facts = facts_table(spark, folder)
+    return profile.reconcile_files(*skipped_landing_files(spark, folder, facts), facts)
 
 
 def parse_spend(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,10 @@ ledger, one row per load and file.  An append ends by adding its rows to the
 ledger, and only loads named there are ever read: what an interrupted append
 left behind is ignored, and the next run loads those files again.
 
-There is no key, update or delete; a file's rows are identified by
-``source_file_name``.  Run one writer at a time.
+Rows have no key; a file's rows are identified by ``source_file_name``.  To
+correct or merge what is stored, a new load takes the place of older ones: its
+ledger entry names them, and from then on they are no longer read.  Their
+folders stay.  Run one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,7 +21,10 @@ from pyspark.sql import functions as F
 
 from spendlake.schema import FACT_COLUMNS, FACT_SCHEMA
 
-LEDGER_SCHEMA = "source_file_name string, rows bigint, loaded_at timestamp, load string"
+LEDGER_SCHEMA = "source_file_name string, rows bigint, loaded_at timestamp, load string, replaces array<string>"
+
+#: Loads with fewer rows than this are small enough to merge.
+SMALL_LOAD_ROWS = 10_000_000
 
 
 def ledger_path(table: str) -> str:
@@ -38,9 +43,15 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     return read_loads(spark, path, loads) if loads else spark.createDataFrame([], FACT_SCHEMA)
 
 
+def current_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger's entries for loads that no later one has replaced."""
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(path))
+    return ledger.join(ledger.select(F.explode("replaces").alias("load")), "load", "left_anti")
+
+
 def load_names(spark: SparkSession, path: str) -> list[str]:
-    """The complete loads of the fact table at ``path``."""
-    return sorted(r["load"] for r in spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(path)).select("load").distinct().collect())
+    """The complete loads of the fact table at ``path`` that hold its rows now."""
+    return sorted(r["load"] for r in current_ledger(spark, path).select("load").distinct().collect())
 
 
 def read_loads(spark: SparkSession, path: str, loads: list[str]) -> DataFrame:
@@ -70,8 +81,23 @@ def conform_to_facts(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields])
 
 
+def new_load_name() -> str:
+    return f"run-{uuid.uuid4().hex}"
+
+
 def append_facts(df: DataFrame, path: str) -> None:
-    """Append rows to the fact table at ``path``, creating it if absent.
+    """Append rows to the fact table at ``path``, creating it if absent."""
+    create_facts(df.sparkSession, path)
+    _write_load(df, path, new_load_name())
+
+
+def replace_loads(df: DataFrame, path: str, loads: list[str], name: str | None = None) -> None:
+    """Let ``df`` take the place of the given loads of the table at ``path``; readers see all of it or nothing."""
+    _write_load(df, path, name or new_load_name(), loads)
+
+
+def _write_load(df: DataFrame, path: str, load: str, replaces: list[str] | None = None) -> None:
+    """Write one load and enter it in the ledger.
 
     Rows are clustered by date before writing so that each task writes few
     date partitions and the table does not fill with small files.  The
@@ -79,17 +105,31 @@ def append_facts(df: DataFrame, path: str) -> None:
     a run's rows across several tasks instead of one.
     """
     spark = df.sparkSession
-    create_facts(spark, path)
-    load = f"run-{uuid.uuid4().hex}"
     place = f"{path.rstrip('/')}/load={load}"
     conform_to_facts(df).hint("rebalance", "date").write.partitionBy("date").parquet(place)
-    files = (spark.read.schema(FACT_SCHEMA).parquet(place).groupBy("source_file_name")
-             .agg(F.count("*").alias("rows"), F.max("load_date").alias("loaded_at")))
+    entries = (spark.read.schema(FACT_SCHEMA).parquet(place).groupBy("source_file_name")
+               .agg(F.count("*").alias("rows"), F.max("load_date").alias("loaded_at"))
+               .select("*", F.lit(load).alias("load"), F.lit(None).cast("array<string>").alias("replaces")))
+    if replaces:
+        # An entry of its own, as the new load may hold no rows at all.
+        entries = entries.unionByName(spark.createDataFrame([(None, 0, None, load, replaces)], LEDGER_SCHEMA))
     # One file, so that the load appears in the ledger whole or not at all.
-    files.withColumn("load", F.lit(load)).repartition(1).write.mode("append").parquet(ledger_path(path))
+    entries.repartition(1).write.mode("append").parquet(ledger_path(path))
+
+
+def merge_small_loads(spark: SparkSession, path: str, rows_below: int = SMALL_LOAD_ROWS) -> int:
+    """Merge the loads with fewer than ``rows_below`` rows into one, and tell how many there were.
+
+    The table's rows stay the same; reading it lists fewer folders.  With fewer than two such loads nothing happens.
+    """
+    sizes = current_ledger(spark, path).groupBy("load").agg(F.sum("rows").alias("rows"))
+    small = sorted(r["load"] for r in sizes.where(F.col("rows") < rows_below).select("load").collect())
+    if len(small) > 1:
+        replace_loads(read_loads(spark, path, small), path, small)
+    return len(small) if len(small) > 1 else 0
 
 
 def loaded_files(spark: SparkSession, path: str) -> DataFrame:
     """Each file name with rows in the fact table at ``path``, from the ledger alone: ``source_file_name``, ``rows``, ``loaded_at``."""
-    return (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path(path)).groupBy("source_file_name")
+    return (current_ledger(spark, path).where(F.col("rows") > 0).groupBy("source_file_name")
             .agg(F.sum("rows").alias("rows"), F.max("loaded_at").alias("loaded_at")))

@@ -34,7 +34,8 @@ def _daily_sums(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
                  F.count(F.lit(1)).alias("rows")))
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
+    """Wait until the stream stops, and raise what it failed with."""
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -54,7 +55,7 @@ def daily_totals_stream(spark: SparkSession, source: str, output: str, checkpoin
         (batch.withColumn("batch_id", F.lit(batch_id))
          .write.mode("append").parquet(output))
 
-    _run(sums.writeStream.outputMode("update").foreachBatch(each_batch)
+    run_to_end(sums.writeStream.outputMode("update").foreachBatch(each_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -84,7 +85,7 @@ def compare_stream(spark: SparkSession, source: str, output: str, checkpoint: st
     def each_batch(daily: DataFrame, batch_id: int) -> None:
         kpi_compare(daily, today).coalesce(1).write.mode("overwrite").parquet(output)
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(each_batch)
+    run_to_end(sums.writeStream.outputMode("complete").foreachBatch(each_batch)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +32,10 @@ def test_parse_money(spark):
 COUNTS = [("7", 7), ("3.0", 3), ("1e3", 1000), ("4e+03", 4000), ("-2", -2), ("2.6", 3), ("2.5", 2),
           ("3.5", 4), (" 12 ", 12), (".5", 0), ("1,000", None), ("$5", None), ("1d", None), ("abc", None),
           ("0x10", None), ("NaN", None), ("inf", None), ("-", None), ("1e30", None), (None, None),
-          ("9223372036854775807", 9223372036854775807), ("9223372036854775808", None)]
+          ("9223372036854775807", 9223372036854775807), ("9223372036854775808", None),
+          ("25000000000000000000001e-22", 3), ("25000000000000000000000e-22", 2), ("-9223372036854775808", -9223372036854775808),
+          ("9223372036854775807.5", None), ("1e999", None), ("1e-1000", 0), ("+0.5e1", 5), ("5e-1", 0), ("15e-1", 2),
+          ("0.00000000000000000000000000012e28", 1), ("000000000000000000000000000000000000000007", 7), ("0.49999999999999999999999999", 0), (".05e1", 0)]
 
 
 def test_parse_count(spark):
@@ -38,6 +43,15 @@ def test_parse_count(spark):
     assert got == [w for _, w in COUNTS]
 
 
+def test_counts_match_decimal_arithmetic(spark):
+    rng = random.Random(4)
+    digits = lambda most: "".join(rng.choice("0059") for _ in range(rng.randint(0, most)))
+    texts = [f"{rng.choice(['', '-', '+'])}{digits(22)}{rng.choice('0157')}.{digits(22)}e{rng.randint(-25, 5)}" for _ in range(500)]
+    with localcontext(prec=200):
+        whole = [int(Decimal(t).to_integral_value(ROUND_HALF_EVEN)) for t in texts]
+    assert _apply(spark, C.parse_count, texts) == [n if -2**63 <= n < 2**63 else None for n in whole]
+
+
 DATES = [("2025-06-01", dt.date(2025, 6, 1)), ("2025-6-1", dt.date(2025, 6, 1)),
          ("2025/06/01", dt.date(2025, 6, 1)), ("06/01/2025", dt.date(2025, 6, 1)),
          ("20250601", dt.date(2025, 6, 1)), ("2025-06-01 10:30:00", dt.date(2025, 6, 1)),

@@ -1,10 +1,15 @@
 """Late loads, files loaded twice, and files that changed after loading."""
 
 import datetime as dt
+import os
 
 from spendlake.operators.profile import reconcile_files, split_reloaded_files
+from spendlake.plans.daily_totals import read_daily_totals, refresh_daily_totals
+from spendlake.plans.ingest import ingest
+from spendlake.plans.reloads import read_history, reload_changed_files
 from spendlake.plans.reports import kpi_restatements
 from spendlake.schema import FACT_SCHEMA, REQUIRED_COLUMNS
+from spendlake.sources.facts import append_facts, load_names, loaded_files, merge_small_loads, read_facts
 
 
 def _fact(day, spend, conversions, loaded, name, platform="Meta"):
@@ -51,3 +56,56 @@ def test_changed_files_are_told_from_unchanged_ones(spark):
     file_rows = spark.createDataFrame(in_files, FACT_SCHEMA).withColumnRenamed("source_file_name", "file_name").select("file_name", *REQUIRED_COLUMNS)
     found = {tuple(r) for r in reconcile_files(checks, file_rows, spark.createDataFrame(loaded, FACT_SCHEMA)).collect()}
     assert found == {("same.csv", "same", 2, 2, 0, 0), ("more.csv", "changed", 3, 2, 2, 1), ("bad.csv", "unreadable", None, 1, None, None)}
+
+
+def _contents(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_changed_exports_replace_what_was_loaded(spark, tmp_path):
+    landing, table, history, totals = (f"{tmp_path}/{name}" for name in ("landing", "facts", "history", "totals"))
+    os.mkdir(landing)
+
+    def export(name, *lines):
+        with open(f"{landing}/{name}", "w") as out:
+            out.write("\n".join([",".join(REQUIRED_COLUMNS), *lines]) + "\n")
+
+    line = "2025-06-0{},Meta,a,c,,Mobile,{},1,1,1".format
+    export("same.csv", line(1, 5), line(1, 5))
+    export("fixed.csv", line(2, 7), line(3, 7))
+    export("emptied.csv", line(4, 9))
+    export("broken.csv", line(5, 1))
+    ingest(spark, landing, table, dt.datetime(2025, 6, 10, tzinfo=dt.timezone.utc))
+    append_facts(spark.createDataFrame([_fact(1, 3.0, 1, 9, "gone.csv")], FACT_SCHEMA), table)
+    refresh_daily_totals(spark, table, totals)
+    before = read_facts(spark, table)
+    others, replaced = (_contents(before.where(before.source_file_name.isin("fixed.csv", "emptied.csv") == of)) for of in (False, True))
+
+    export("fixed.csv", line(2, 8), line(2, 8))
+    export("emptied.csv")
+    export("new.csv", line(6, 1))
+    with open(f"{landing}/broken.csv", "w") as out:
+        out.write("no header\n")
+    at = dt.datetime(2025, 6, 12, tzinfo=dt.timezone.utc)
+    assert reload_changed_files(spark, landing, table, history, at) == ["emptied.csv", "fixed.csv"]
+    after = read_facts(spark, table)
+    assert _contents(after.where("source_file_name NOT IN ('fixed.csv', 'emptied.csv')")) == others
+    assert [(r.date.day, r.spend) for r in after.where("source_file_name IN ('fixed.csv', 'emptied.csv')").collect()] == [(2, 8.0)] * 2
+    assert _contents(read_history(spark, table, history).select(*before.columns)) == replaced
+    assert reload_changed_files(spark, landing, table, history, at) == []
+    changed = {r.date.day: (r.rows_before, r.rows_added, r.spend_after) for r in refresh_daily_totals(spark, table, totals).collect()}
+    assert changed == {2: (1, 1, 16.0), 3: (1, -1, None), 4: (1, -1, None)}
+    assert {r.date.day: r.rows for r in read_daily_totals(spark, totals).collect()} == {1: 3, 2: 2, 5: 1}
+
+
+def test_merged_loads_hold_the_same_rows(spark, tmp_path):
+    table, totals = f"{tmp_path}/facts", f"{tmp_path}/totals"
+    for n in (1, 2, 3):
+        append_facts(spark.createDataFrame([_fact(n, 1.0, 1, n, f"{n}.csv")] * n, FACT_SCHEMA), table)
+    refresh_daily_totals(spark, table, totals)
+    rows, files, names = _contents(read_facts(spark, table)), _contents(loaded_files(spark, table)), load_names(spark, table)
+    assert merge_small_loads(spark, table, rows_below=3) == 2
+    assert len(load_names(spark, table)) == 2 and len(set(names) & set(load_names(spark, table))) == 1
+    assert (_contents(read_facts(spark, table)), _contents(loaded_files(spark, table))) == (rows, files)
+    assert refresh_daily_totals(spark, table, totals).count() == 0
+    assert merge_small_loads(spark, table, rows_below=3) == 0
