@@ -2,18 +2,21 @@
 
 The graph is built by NN-descent: in every round a join brings together the
 neighbours of each vector, and pairs of them that are closer than what they
-have become neighbours.  Vectors are dealt over shards of bounded size, each
+have become neighbours.  Vectors are dealt by length over shards of bounded size, each
 with a graph of its own; a query is searched greedily in all of them.
 """
 
 from __future__ import annotations
 
+import sys
+
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlake.llm.common import checkpointed
+from spendlake.llm.common import checkpointed, joined_to_classes
 
 #: Vectors of one shard, and queries searched in it by one task.
 SHARD_VECTORS = 16_000
@@ -150,10 +153,11 @@ def _search(k: int):
             sizes, flat = np.diff(np.asarray(links.offsets)), links.flatten().to_numpy()
             graph = np.full((len(nodes), max(1, sizes.max(initial=0))), -1)
             graph[np.repeat(np.arange(len(nodes)), sizes), np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = order[np.searchsorted(nodes, flat, sorter=order)]
-            single = exact.astype(np.float32)
+            # The search only compares, so both sides may be scaled to what single precision holds.
+            single = (exact / np.abs(exact).max()).astype(np.float32)
             for at in range(0, len(asked), 256):
                 part = asked[at:at + 256]
-                places, _ = greedy_search(single, graph, part.astype(np.float32), k)
+                places, _ = greedy_search(single, graph, (part / np.abs(part).max(axis=1, keepdims=True)).astype(np.float32), k)
                 score.append(np.einsum("qkd,qd->qk", exact[places], part).ravel())
                 node.append(nodes[places].ravel())
                 query.append(np.repeat(queries.column("query").to_numpy()[at:at + 256], places.shape[1]))
@@ -175,13 +179,19 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     members = checkpointed(rows.select("digest", "id").distinct().withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= k + 1))
     firsts = members.where("n = 1").select("id", "digest")
     distinct = rows.join(firsts, ["id", "digest"]).select(F.col("id").cast("bigint").alias("node"), "vector", "digest").dropDuplicates(["digest"])
-    shards = max(1, -(-firsts.count() // SHARD_VECTORS))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    distinct = checkpointed(distinct.select("*", F.concat_ws(":", F.size("vector"), F.pmod(F.xxhash64("node"), F.lit(shards))).alias("shard"), length.alias("length")))
-    longest = distinct.agg(F.max("length")).first()[0] or 1.0
-    # One more number makes all vectors equally long, so that near vectors have near inner products with any query.
-    rest = F.sqrt(F.greatest(F.lit(0.0), F.lit(longest ** 2) - F.col("length") * F.col("length")))
-    code = F.transform(F.concat("vector", F.array(rest)), lambda x: F.round(x / longest * 127 * 2).cast("smallint"))
+    # Divided by the greatest number first, so that no square is out of range.
+    top = F.array_max(F.transform("vector", F.abs))
+    parts = F.aggregate("vector", F.lit(0.0), lambda total, x: total + (x / F.col("top")) * (x / F.col("top")))
+    distinct = distinct.withColumn("top", top).withColumn("length", F.least(F.lit(sys.float_info.max), F.col("top") * F.sqrt(parts)))
+    # Vectors of one kind differ in length by a factor of two at most: far longer ones would leave no room for the others.
+    distinct = checkpointed(distinct.withColumn("kind", F.concat_ws(":", F.size("vector"), F.round(F.log2("length")).cast("int"))))
+    kinds = checkpointed(distinct.groupBy("kind").agg(F.count("*").alias("vectors"), F.max("length").alias("longest"), F.first(F.size("vector")).alias("numbers"))
+                         .withColumn("shards", F.ceil(F.col("vectors") / SHARD_VECTORS).cast("int")))
+    distinct = joined_to_classes(distinct, kinds, "kind", "vectors").withColumn("shard", F.concat_ws(":", "kind", F.pmod(F.xxhash64("node"), F.col("shards"))))
+    # One more number makes all vectors of a kind equally long, so that near vectors have near inner products with any query.
+    share = F.col("length") / F.col("longest")
+    rest = F.sqrt(F.greatest(F.lit(0.0), 1 - share * share))
+    code = F.transform(F.concat(F.transform("vector", lambda x: x / F.col("longest")), F.array(rest)), lambda x: F.round(x * 127 * 2).cast("smallint"))
     codes = checkpointed(distinct.select("node", "shard", code.alias("code")))
     edges = neighbour_graph(codes)
     both = edges.select("node", "other", "score").unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other"), "score")).distinct()
@@ -191,9 +201,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
 
     asked = _usable(queries, id_col, vector_col).select("id", F.md5(F.array_join("vector", ",")).alias("digest"), "vector").distinct()
     pieces = max(1, -(-asked.count() // TASK_QUERIES))
-    spread = asked.select(F.col("id").cast("bigint").alias("query"), "vector", F.pmod(F.xxhash64("id"), F.lit(pieces)).alias("piece"),
-                          F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    spread = spread.withColumn("shard", F.concat_ws(":", F.size("vector"), "shard"))
+    places = kinds.groupBy("numbers").agg(F.flatten(F.collect_list(F.transform(F.sequence(F.lit(0), F.col("shards") - 1), lambda n: F.concat_ws(":", "kind", n)))).alias("shards"))
+    spread = (asked.withColumn("numbers", F.size("vector")).join(F.broadcast(places), "numbers")
+              .select(F.col("id").cast("bigint").alias("query"), "vector", F.pmod(F.xxhash64("id"), F.lit(pieces)).alias("piece"), F.explode("shards").alias("shard")))
     placed = graph.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)).cast("array<bigint>")))
     found = placed.groupBy("shard", "piece").cogroup(spread.groupBy("shard", "piece")).applyInArrow(_search(k + 1), "query bigint, node bigint, score double")
 

@@ -234,6 +234,37 @@ def test_nearest_neighbours_recall(spark):
     assert set(got) == set(range(0, 600, 20)) and hits >= 0.9 * 300
 
 
+def test_a_far_longer_vector_spoils_no_search(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(10_000, 16))
+    vectors[77] *= 1000
+    vectors[78] *= 1e200
+    vectors[79] *= 1e-200
+    df = spark.createDataFrame([(i, v.tolist(), "x") for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, length string")
+    got = defaultdict(list)
+    for r in neighbours.nearest_neighbours(df, df.where("vec_id % 200 = 0"), 10).orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append(r["vec_id"])
+    best = {q: [i for i in np.argsort(-(vectors @ vectors[q])) if i != q][:10] for q in range(0, 10_000, 200)}
+    assert set(got) == set(best) and sum(len(set(got[q]) & set(best[q])) for q in best) >= 0.9 * 10 * len(best)
+    assert neighbours.nearest_neighbours(df.limit(0), df, 10).count() == 0
+
+
+def test_the_graph_leads_to_neighbours(spark):
+    """With few vectors kept in a search, a graph of chance edges finds far less."""
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(6000, 12)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    codes = spark.createDataFrame([(i, "s", [int(x) for x in v * 254]) for i, v in enumerate(vectors)], "node long, shard string, code array<smallint>")
+    graph, filled = np.full((6000, neighbours.DEGREE), -1), np.zeros(6000, int)
+    for node, other in neighbours.neighbour_graph(codes).select("node", "other").collect():
+        graph[node, filled[node]] = other
+        filled[node] += 1
+    queries = vectors[::60]
+    best = np.argsort(-(queries @ vectors.T), axis=1)[:, :10]
+    recall = lambda edges: np.mean([len(set(a) & set(b)) / 10 for a, b in zip(neighbours.greedy_search(vectors, edges, queries, 10, beam=10)[0], best)])
+    assert recall(graph) > 2 * recall(rng.integers(0, 6000, graph.shape))
+
+
 @pytest.fixture(scope="module")
 def spoken(spark):
     """Two invented languages, and insults in a third of the texts of each; both made up for the test."""
