@@ -54,10 +54,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_by_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with how often to take each (``rate``, and ``copies`` in whole numbers); those taken never go."""
+    """Documents with how often to take each (``rate``, and ``copies`` in whole numbers); those taken never go.
+
+    Columns that already have these names are replaced.
+    """
     labels = quality_labels(spark.read.parquet(f"{folder}/labels.parquet"))
     rates = mix_to_targets(docs, labels, QUALITY_TARGETS).select("doc_id", "rate", "copies")
-    return docs.join(rates.where("copies > 0"), "doc_id")
+    return docs.drop("rate", "copies").join(rates.where("copies > 0"), "doc_id")
 
 
 STAGES = [

@@ -20,8 +20,8 @@ WIDTH = 5
 
 
 def words(text: Column) -> Column:
-    """Runs of letters and digits, in lower case."""
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    """Runs of letters and digits, in lower case; an empty one follows other characters at the end, and stands for no run."""
+    return F.split(F.regexp_replace(F.lower(text), r"^[^\p{L}\p{N}]+", ""), r"[^\p{L}\p{N}]+")
 
 
 def shingles(items: Column, width: int = WIDTH) -> Column:

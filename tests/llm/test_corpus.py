@@ -151,10 +151,10 @@ def test_benchmark_passages_are_found_and_others_left(spark):
     items = [prose(40), prose(25), "só três palavras", None, ""]
     near = items[0].split()
     near[0] = "changed"
-    texts = [f"{prose(50)} {items[0].upper()}! {prose(9)}", " ".join(near), f"{prose(7)}\n{items[1]}", "x só, três palavras y", prose(200), " ".join(items[0].split()[:15]), *ODD]
+    texts = [f"{prose(50)} {items[0].upper()}! {prose(9)}", " ".join(near), f"{prose(7)}\n{items[1]}", "x só, três palavras y", prose(200), " ".join(items[0].split()[:15]), f"«{items[1]}»", *ODD]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     got = {(r["doc_id"], r["item_id"], r["start_word"]) for r in decontaminate.benchmark_passages(table(spark, texts), benchmark).collect()}
-    assert got == {(0, 0, 50), (1, 0, 0), (2, 1, 7), (3, 2, 1)}
+    assert got == {(0, 0, 50), (1, 0, 0), (2, 1, 7), (3, 2, 1), (6, 1, 0)}
     assert decontaminate.benchmark_passages(table(spark, []), benchmark).count() == 0
 
 
