@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlake.llm.common import broadcast_if_small, checkpointed
 from spendlake.operators.kpi import spend_sum
 from spendlake.schema import DIMENSIONS, FACT_COLUMNS, REQUIRED_COLUMNS
 
@@ -95,8 +96,11 @@ def duplicate_loaded_files(facts: DataFrame) -> DataFrame:
 
 
 def split_reloaded_files(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of files that :func:`duplicate_loaded_files` does not list, and those of the files that it lists."""
-    again = duplicate_loaded_files(facts).select(F.col("file_name").alias("source_file_name"))
+    """The rows of files that :func:`duplicate_loaded_files` does not list, and those of the files that it lists.
+
+    The list is made once and sent to every executor, so the facts themselves are not shuffled.
+    """
+    again = broadcast_if_small(checkpointed(duplicate_loaded_files(facts).select(F.col("file_name").alias("source_file_name"))))
     return tuple(facts.join(again, "source_file_name", how).select(*facts.columns) for how in ("left_anti", "left_semi"))
 
 

@@ -48,6 +48,13 @@ def test_reloaded_files_are_split_off_whole(spark):
     assert split_reloaded_files(kept)[1].count() == 0
 
 
+def test_splitting_off_reloaded_files_does_not_shuffle_the_facts(spark):
+    facts = spark.createDataFrame([_fact(1, 1.0, 1, 2, "first.csv"), _fact(1, 1.0, 1, 3, "again.csv")], FACT_SCHEMA)
+    for part in split_reloaded_files(facts):
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_changed_files_are_told_from_unchanged_ones(spark):
     same = [_fact(1, 0.0, 1, 2, "same.csv"), _fact(None, None, 1, 2, "same.csv")]
     loaded = same + [_fact(1, 5.0, 1, 2, "more.csv"), _fact(2, 5.0, 1, 2, "more.csv"), _fact(3, 1.0, 1, 2, "bad.csv"), _fact(3, 1.0, 1, 2, "gone.csv")]
