@@ -122,33 +122,33 @@ def bind_fields(records: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> Da
     becomes NULL; all other text is kept byte for byte.
     """
     def field(name: str) -> Column:
-        pos = F.array_position("header", name).cast("int")
-        raw = F.when(pos > 0, F.try_element_at("fields", pos))
-        return null_if_token(raw, tokens).alias(name)
+        return F.try_element_at("fields", F.nullif(F.array_position("header", name).cast("int"), F.lit(0))).alias(name)
 
-    return records.where(~F.col("is_header")).select(
-        "uri", "file_name", "line_no", *[field(c) for c in REQUIRED_COLUMNS])
+    # Two steps, so that each name is looked up once a line however often the text is used.
+    raw = records.where(~F.col("is_header")).select("uri", "file_name", "line_no", *[field(c) for c in REQUIRED_COLUMNS])
+    return raw.select("uri", "file_name", "line_no", *[null_if_token(F.col(c), tokens).alias(c) for c in REQUIRED_COLUMNS])
 
 
 def accepted_records(records: DataFrame, checks: DataFrame) -> DataFrame:
     """Records of the files that ``check_files`` accepted.
 
-    The check has one row per file, so this is a join against a table the
-    size of the file list.
+    The check has one row per file, so its names are sent to every executor
+    and the records stay where they were read.
     """
-    ok = checks.where(F.col("status") == "accepted").select("uri")
+    ok = F.broadcast(checks.where(F.col("status") == "accepted").select("uri"))
     return records.join(ok, "uri", "left_semi")
 
 
 def conform(text_rows: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Type the ten text columns with the cleaning rules; never drops a row."""
     typed = {
-        "date": parse_date(F.col("date")),
-        "spend": parse_money(F.col("spend")),
-        **{c: parse_count(F.col(c)) for c in COUNT_COLUMNS},
-        **{c: trim_dimension(F.col(c)) for c in DIMENSIONS},
+        "date": parse_date("date", stripped=True),
+        "spend": parse_money("spend", stripped=True),
+        **{c: parse_count(c, stripped=True) for c in COUNT_COLUMNS},
+        **{c: F.col(c) for c in DIMENSIONS},
     }
-    return text_rows.select(*keep, *[typed[c].alias(c) for c in REQUIRED_COLUMNS])
+    trimmed = text_rows.select(*keep, *[trim_dimension(F.col(c)).alias(c) for c in REQUIRED_COLUMNS])
+    return trimmed.select(*keep, *[typed[c].alias(c) for c in REQUIRED_COLUMNS])
 
 
 def stamp_provenance(conformed: DataFrame, load_time: dt.datetime) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlake.functions import cleaning as C
+from spendlake.operators.landing import bind_fields, conform
+from spendlake.schema import REQUIRED_COLUMNS
 
 
 def _apply(spark, fn, values):
@@ -75,3 +77,10 @@ def test_trim_and_tokens(spark):
                                    "nan", "null"])
 def test_every_missing_token_is_null(spark, token):
     assert _apply(spark, C.null_if_token, [token]) == [None]
+
+
+def test_each_header_name_is_looked_up_once_a_line(spark):
+    records = spark.range(1).selectExpr("'u' AS uri", "'f' AS file_name", "1 AS line_no", "id > 0 AS is_header",
+                                        "array(string(id)) AS fields", "array(string(id)) AS header")
+    plan = conform(bind_fields(records))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("array_position") == len(REQUIRED_COLUMNS)
