@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.cleaning import strip_ws
+from spendlake.llm.common import checkpointed
 
 #: Characters that allow one edit, and the most edits allowed.
 CHARACTERS_PER_EDIT, MOST_EDITS = 5, 2
@@ -48,7 +49,8 @@ def spelling_variants(values: DataFrame) -> DataFrame:
     ``edits`` tells how far apart they are.  NULL and blank values take no part.
     """
     text = F.lower(strip_ws("value"))
-    values = values.select("dimension", "value", "rows", text.alias("text")).where(F.col("text") != "")
+    # Used three times below: counting the values reads every row, so it is done once.
+    values = checkpointed(values).select("dimension", "value", "rows", text.alias("text")).where(F.col("text") != "")
     values = values.withColumn("key", F.concat("dimension", F.lit(":"), F.regexp_replace("text", "[^0-9]", "")))
     best = values.groupBy("key", "text").agg(F.min(F.struct((-F.col("rows")).alias("order"), "value")).alias("best"))
     near = similar_texts(best.select("key", "text"))
