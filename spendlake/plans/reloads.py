@@ -32,7 +32,8 @@ def replace_changed_files(spark: SparkSession, checks: DataFrame, file_rows: Dat
     names = sorted(r["file_name"] for r in compared.where("status = 'changed'").select("file_name").collect())
     if not names:
         return names
-    changed = spark.createDataFrame([(name,) for name in names], "source_file_name string")
+    # A list that is on the Spark driver already: sent to every executor, it leaves the facts where they are.
+    changed = F.broadcast(spark.createDataFrame([(name,) for name in names], "source_file_name string"))
     loads = sorted(r["load"] for r in current_ledger(spark, table).join(changed, "source_file_name", "left_semi").select("load").distinct().collect())
     stored, name = read_loads(spark, table, loads), new_load_name()
     stored.join(changed, "source_file_name", "left_semi").select(*stored.columns).write.parquet(f"{history.rstrip('/')}/load={name}")
