@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlake.llm.common import stored
 from spendlake.operators.profile import row_hashes
 from spendlake.schema import REQUIRED_COLUMNS
 
@@ -20,13 +21,13 @@ def overlapping_loaded_files(facts: DataFrame, percent: int = 10) -> DataFrame:
     file pairs none by itself; what was set aside is then counted for the proposed pairs alone.
     """
     h1, h2 = row_hashes(facts, REQUIRED_COLUMNS)
+    # One shuffle, by row, serves the counts per file and across files; written once, as every step below needs them.
     held = (facts.select(F.struct(h1.alias("h1"), h2.alias("h2")).alias("row"), F.col("source_file_name").alias("file"), "load_date")
-            .groupBy("row", "file").agg(F.count("*").alias("times"), F.min("load_date").alias("first_load")))
+            .repartition("row").groupBy("row", "file").agg(F.count("*").alias("times"), F.min("load_date").alias("first_load")))
+    held = stored(held.withColumn("files", F.count("*").over(Window.partitionBy("row"))))
     files = held.groupBy("file").agg(F.sum("times").alias("n"), F.min("first_load").alias("first_load"))
-    spread = held.groupBy("row").agg(F.count("*").alias("files"))
 
     # Per file and number of holders, how many rows are found in more files still: a small table, whatever a file's size.
-    held = held.drop("first_load").join(spread, "row")
     commoner = Window.partitionBy("file").orderBy(F.desc("files")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = (held.groupBy("file", "files").agg(F.sum("times").alias("rows")).withColumn("from_here", F.sum("rows").over(commoner))
               .join(files, "file").select("file", "files", "n", (100 * F.col("from_here") >= percent * F.col("n")).alias("rare")))

@@ -92,3 +92,11 @@ def test_summaries_answer_every_range_of_a_table_with_gaps(spark, tmp_path):
         assert got[day(a), day(b)] == (len(inside), min(1, len(inside)))
     write_activity_summary(facts(spark, [(None, "p", "undated", 1.0, 1)]), f"{tmp_path}/b")
     assert {r["campaigns"] for r in distinct_counts(asked, f"{tmp_path}/b").collect()} == {0}
+
+
+def test_values_and_rows_are_read_once(spark):
+    values = spark.range(1, 4).selectExpr("'country' AS dimension", "concat('c', id) AS value", "id AS rows")
+    facts = spark.range(1, 4).selectExpr(*(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in FACT_SCHEMA.fields[:-1]),
+                                         "concat(id, '.csv') AS source_file_name")
+    for result in (spelling_variants(values), overlapping_loaded_files(facts)):
+        assert "Range (" not in result._jdf.queryExecution().executedPlan().toString()
