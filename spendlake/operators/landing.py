@@ -141,14 +141,16 @@ def accepted_records(records: DataFrame, checks: DataFrame) -> DataFrame:
 
 def conform(text_rows: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Type the ten text columns with the cleaning rules; never drops a row."""
+    trimmed = text_rows.select(*keep, *[trim_dimension(F.col(c)).alias(c) for c in REQUIRED_COLUMNS])
+    # One expression reads all three counts: written out for each, the generated code gets too long for Java to compile.
+    counts = F.transform(F.array(*COUNT_COLUMNS), lambda c: parse_count(c, stripped=True))
     typed = {
         "date": parse_date("date", stripped=True),
         "spend": parse_money("spend", stripped=True),
-        **{c: parse_count(c, stripped=True) for c in COUNT_COLUMNS},
+        **{c: F.get("counts", F.lit(i)) for i, c in enumerate(COUNT_COLUMNS)},
         **{c: F.col(c) for c in DIMENSIONS},
     }
-    trimmed = text_rows.select(*keep, *[trim_dimension(F.col(c)).alias(c) for c in REQUIRED_COLUMNS])
-    return trimmed.select(*keep, *[typed[c].alias(c) for c in REQUIRED_COLUMNS])
+    return trimmed.withColumn("counts", counts).select(*keep, *[typed[c].alias(c) for c in REQUIRED_COLUMNS])
 
 
 def stamp_provenance(conformed: DataFrame, load_time: dt.datetime) -> DataFrame:

@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import re
 from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
 import pytest
@@ -84,3 +85,10 @@ def test_each_header_name_is_looked_up_once_a_line(spark):
                                         "array(string(id)) AS fields", "array(string(id)) AS header")
     plan = conform(bind_fields(records))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("array_position") == len(REQUIRED_COLUMNS)
+
+
+def test_cleaning_code_is_short_enough_for_java_to_compile(spark, capsys):
+    text = spark.createDataFrame([], ", ".join(f"{c} string" for c in ("file_name", "line_no", *REQUIRED_COLUMNS))).repartition(2)
+    conform(text).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)]
+    assert max(sizes, default=0) < 8000                      # bytes; longer methods are interpreted
