@@ -1,9 +1,7 @@
 """Alignment of two tokenizers' tokens over whole texts.
 
-Tokens of both are laid over the text's bytes.  Where both end before a token
-that begins with a space, the text falls apart into windows of few tokens; a
-window's alignment depends on its token ids alone, so it is worked out once and
-looked up afterwards.
+Tokens of both are laid over the text's bytes, where each byte at which a token
+ends is marked.  Links and groups follow from these marks for a whole text at once.
 """
 
 from __future__ import annotations
@@ -19,10 +17,6 @@ from pyspark.sql import functions as F
 
 from spendlake.llm.common import checkpointed, in_blocks, joined_to_classes, slices, stored
 
-#: Alignments of windows that a Python worker remembers; at this number it starts anew.
-REMEMBERED = 200_000
-
-
 #: How a byte-level BPE splits a text before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -85,28 +79,10 @@ class Aligner:
 
     def __init__(self, bytes_a: list[bytes], bytes_b: list[bytes]):
         self.bytes = bytes_a, bytes_b
-        self.length = [[len(t) for t in side] for side in self.bytes]
-        self.lengths = [np.array(side) for side in self.length]
-        self.spaced = [np.array([t.startswith(b" ") for t in side]) for side in self.bytes]
-        self.known: dict[tuple, tuple[str, int]] = {}
-
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, int]:
-        """The groups of a window's tokens, and their number."""
-        if len(a) == 1 or len(b) == 1:
-            return ",".join(map(str, a)) + "|" + ",".join(map(str, b)), 1
-        length_a, length_b = self.length
-        groups, ids_a, ids_b, rest, ahead = [], "", "", iter(b), 0
-        for x in a:
-            ids_a += f",{x}"
-            ahead -= length_a[x]                             # bytes by which the second side is ahead of the first
-            while ahead < 0:
-                y = next(rest)
-                ids_b += f",{y}"
-                ahead += length_b[y]
-            if not ahead:
-                groups.append(ids_a[1:] + "|" + ids_b[1:])
-                ids_a = ids_b = ""
-        return ";".join(groups), len(groups)
+        self.lengths = [np.array([len(t) for t in side]) for side in self.bytes]
+        # Each id's text after a comma, after the sign that opens a group, and after the one that opens its second side.
+        self.ids = max(map(len, self.bytes))
+        self.written = [f"{sign}{number}" for sign in ",;|" for number in range(self.ids)]
 
     def align(self, text: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, np.ndarray, np.ndarray]:
         """Numbers of tokens of both and of groups, the groups, and the linked pairs of ids with how often each is linked."""
@@ -115,25 +91,22 @@ class Aligner:
             return 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
         ids_a, ids_b = np.array(a), np.array(b)
         ends_a, ends_b = np.cumsum(self.lengths[0][ids_a]), np.cumsum(self.lengths[1][ids_b])
-        ends = np.union1d(ends_a, ends_b)                    # between two ends, one token of each side overlaps the other
-        links = ids_a[np.searchsorted(ends_a, ends)] << 32 | ids_b[np.searchsorted(ends_b, ends)]
+        marks = np.zeros(len(whole) + 1, np.int8)            # 1 where a token of the first side ends, 2 of the second, 3 of both
+        marks[ends_a] = 1
+        marks[ends_b] += 2
+        ended = marks[marks > 0]
+        in_a, in_b = ended & 1, ended >> 1                   # between two ends, one token of each side overlaps the other
+        links = ids_a[np.cumsum(in_a, dtype=np.int64) - in_a] << 32 | ids_b[np.cumsum(in_b, dtype=np.int64) - in_b]
         pairs, times = np.unique(links, return_counts=True)
 
-        anchors = (e[:-1][spaced[ids[1:]]] for e, spaced, ids in zip((ends_a, ends_b), self.spaced, (ids_a, ids_b)))
-        shared = np.append(np.intersect1d(*anchors, assume_unique=True), len(whole))
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        a, b, known = tuple(a), tuple(b), self.known
-        groups, n_groups, from_a, from_b = [], 0, 0, 0
-        for to_a, to_b in zip((np.searchsorted(ends_a, shared) + 1).tolist(), (np.searchsorted(ends_b, shared) + 1).tolist()):
-            ids = a[from_a:to_a], b[from_b:to_b]
-            found = known.get(ids)
-            if found is None:
-                found = known[ids] = self.window(*ids)
-            groups.append(found[0])
-            n_groups += found[1]
-            from_a, from_b = to_a, to_b
-        return len(a), len(b), n_groups, ";".join(groups), pairs, times
+        # A group begins after an end of both.  Its first side's tokens are written before those of the second.
+        opens_a, opens_b = (np.append(True, marks[ends[:-1]] == 3) for ends in (ends_a, ends_b))
+        before_b, after_a = np.flatnonzero(opens_b), np.append(np.flatnonzero(opens_a)[1:], len(a))
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + before_b[np.cumsum(opens_a) - 1]] = ids_a + self.ids * opens_a
+        order[np.arange(len(b)) + after_a[np.cumsum(opens_b) - 1]] = ids_b + 2 * self.ids * opens_b
+        groups = "".join(map(self.written.__getitem__, order.tolist()))[1:]
+        return len(a), len(b), len(before_b), groups, pairs, times
 
 
 def _lists(values: list[np.ndarray]) -> pa.Array:
